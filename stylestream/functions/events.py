@@ -33,13 +33,26 @@ def is_landing_file(file_name: Column | str) -> Column:
 
 
 def parse_event_time(text: Column | str) -> Column:
-    """Read ``yyyy-MM-dd HH:mm:ss[.ffffff]`` text as a timestamp.
+    """Read ``yyyy-MM-dd HH:mm:ss[.ffffff]`` text as a zone-less timestamp.
 
     Text of any other layout, impossible dates or hours, junk and NULL give
-    NULL; the row itself is kept by the caller.
+    NULL; the row itself is kept by the caller.  The result is
+    ``timestamp_ntz``, so it does not depend on any session or machine zone.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.when(col.rlike(EVENT_TIME_REGEX), col.try_cast("timestamp"))
+    return F.when(col.rlike(EVENT_TIME_REGEX), col.try_cast("timestamp_ntz"))
+
+
+def timestamp_literal(value) -> Column:
+    """A zone-less timestamp literal from a ``datetime`` or timestamp text."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)
 
 
 def intent_sixtieths(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stylestream.functions.events import is_landing_file, parse_event_time
+from stylestream.functions.events import is_landing_file, parse_event_time, timestamp_literal
 from stylestream.schemas import EVENT_COLUMNS, PRODUCT_COLUMNS, SILVER_COLUMNS
 
 
@@ -58,5 +58,5 @@ def lookback(silver: DataFrame, as_of, hours: int = 48, ts_col: str = "event_tim
     ``datetime`` or timestamp text; the bound is a constant, so Parquet scans
     of a time-partitioned silver table can prune on it.
     """
-    bound = F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(0), F.lit(hours))
+    bound = timestamp_literal(as_of) - F.make_dt_interval(F.lit(0), F.lit(hours))
     return silver.where(F.col(ts_col) >= bound)

@@ -1,0 +1,42 @@
+"""Every batch job equals its SQL statement evaluated by DuckDB."""
+
+import pytest
+
+from stylestream.plans import context_jobs, interest_jobs, io_jobs, quality_jobs, search_jobs
+from stylestream.plans import reference_sql as sql
+from tests.rows import assert_same
+
+CASES = [
+    (interest_jobs.category_interest_gold, sql.CATEGORY_INTEREST_SQL),
+    (interest_jobs.intent_score_events, sql.INTENT_SCORE_SQL),
+    (interest_jobs.event_time_parse, sql.EVENT_TIME_SQL),
+    (interest_jobs.lookback_events, sql.LOOKBACK_SQL),
+    (interest_jobs.silver_enrich_batch, sql.SILVER_SQL),
+    (context_jobs.top_categories, sql.TOP_CATEGORIES_SQL),
+    (context_jobs.recent_activity, sql.RECENT_ACTIVITY_SQL),
+    (context_jobs.last_message, sql.LAST_MESSAGE_SQL),
+    (context_jobs.extract_customer_id, sql.EXTRACT_CUSTOMER_ID_SQL),
+    (context_jobs.request_scenarios, sql.REQUEST_SCENARIOS_SQL),
+    (search_jobs.catalog_key_conflicts, sql.CATALOG_KEY_CONFLICTS_SQL),
+    (quality_jobs.profile_key_conflicts, sql.PROFILE_KEY_CONFLICTS_SQL),
+    (search_jobs.product_names_disambiguate, sql.PRODUCT_NAMES_SQL),
+    (search_jobs.catalog_as_of_version, sql.CATALOG_AS_OF_6_SQL),
+    (search_jobs.product_catalog_describe, sql.DESCRIBED_CATALOG_SQL),
+    (quality_jobs.clickstream_dedup, sql.DEDUP_SQL),
+    (quality_jobs.category_interest_dedup, sql.CATEGORY_INTEREST_DEDUP_SQL),
+    (quality_jobs.enrichment_miss_report, sql.ENRICHMENT_MISS_SQL),
+    (quality_jobs.clickstream_landing_validation, sql.LANDING_VALIDATION_SQL),
+    (io_jobs.table_row_counts, sql.TABLE_ROW_COUNTS_SQL),
+    (quality_jobs.number_sessions, sql.NUMBER_SESSIONS_SQL),
+    (search_jobs.embed_text_hashing, sql.EMBED_TEXT_HASHING_SQL),
+    (search_jobs.product_search_topk, sql.PRODUCT_SEARCH_TOPK_SQL),
+]
+
+
+@pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_matches_sql(spark, job, statement, scale):
+    import os
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(job(spark, data_dir), statement, data_dir)
