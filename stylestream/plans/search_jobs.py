@@ -159,3 +159,14 @@ def dense_vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     items = emb.withColumnRenamed("vec_id", "neighbor_id")
     hits = topk_similar(emb, items, 10, "vec_id", "neighbor_id", metric="cosine", exclude_self=True)
     return hits.select("vec_id", "rank", "neighbor_id", "score")
+
+
+def product_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top-10 products per request (IVF), with exact scores."""
+    from stylestream.operators.knn import approx_topk_similar
+
+    index, _ = build_index(read_input(spark, data_dir, "product_catalog"))
+    req = read_input(spark, data_dir, "chat_requests")
+    qv = req.select("request_id", hashed_embedding(last_message_text("messages")).alias("vec"))
+    iv = index.select("product_id", F.col("embedding").alias("vec"))
+    return approx_topk_similar(qv, iv, SEARCH_K, "request_id", "product_id")
