@@ -35,21 +35,37 @@ def key_conflicts(products: DataFrame) -> DataFrame:
     )
 
 
-def disambiguate_names(products: DataFrame) -> DataFrame:
+def disambiguate_names(products: DataFrame, partitions: int | None = None) -> DataFrame:
     """Unique names: the first product of a name keeps it, later ones get ``#n``.
 
     Distinct (product_id, product_name) pairs are numbered per name in
-    product_id order.  A name shared by very many products is one window
-    partition; each row of it is small (two strings).
+    product_id order.  A name shared by a large part of the catalog must not
+    become one task, so the pairs are range-partitioned on (name, id): a hot
+    name spreads over consecutive partitions.  Each partition numbers its own
+    rows per name, a per-(partition, name) count table -- at most one row per
+    partition and name -- gives every partition the number of rows of the
+    same name in earlier partitions, and the two are added.
     """
-    pairs = products.select("product_id", "product_name").distinct()
-    w = Window.partitionBy("product_name").orderBy(F.col("product_id").asc_nulls_first())
-    n = F.row_number().over(w) - 1
-    return pairs.select(
+    spark = products.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (
+        products.select("product_id", "product_name")
+        .distinct()
+        .repartitionByRange(n, F.col("product_name").asc_nulls_first(), F.col("product_id").asc_nulls_first())
+        .withColumn("_part", F.spark_partition_id())
+    )
+    local_w = Window.partitionBy("_part", "product_name").orderBy(F.col("product_id").asc_nulls_first())
+    numbered = pairs.withColumn("_local", F.row_number().over(local_w) - 1)
+    counts = pairs.groupBy("_part", "product_name").agg(F.count(F.lit(1)).alias("_n"))
+    before_w = Window.partitionBy("product_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before_w), F.lit(0)))
+    joined = numbered.join(offsets.select("_part", "product_name", "_before"), ["_part", "product_name"], "left")
+    k = (F.col("_before") + F.col("_local")).cast("long")
+    return joined.select(
         "product_id",
         "product_name",
-        F.when(n == 0, F.col("product_name"))
-        .otherwise(F.concat(F.col("product_name"), F.lit(" #"), n.cast("string")))
+        F.when(k == 0, F.col("product_name"))
+        .otherwise(F.concat(F.col("product_name"), F.lit(" #"), k.cast("string")))
         .alias("unique_name"),
     )
 

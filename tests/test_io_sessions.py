@@ -79,3 +79,19 @@ def test_sessions_match_brute_force_across_slices(spark):
         assert r.session in want[(r.event_id, r.event_timestamp)]
     assert sorted(got.session.unique()) == sorted({s for v in want.values() for s in v})
     assert len(got) == len(rows)
+
+
+def test_unique_names_with_a_hot_name(spark):
+    from stylestream.operators.catalog import disambiguate_names
+
+    # Made-up catalog: one name shared by most products, spread over partitions.
+    rows = [(f"p_{i:05d}", "Hot Name") for i in range(0, 400, 2)] + [(f"p_{i:05d}", f"Name {i % 7}") for i in range(1, 60, 2)]
+    rows += [("p_00000", "Hot Name"), ("p_99999", None)]
+    df = spark.createDataFrame(rows, "product_id string, product_name string")
+    got = {(r.product_id, r.product_name): r.unique_name for r in disambiguate_names(df, partitions=5).collect()}
+    want = {}
+    for name in {n for _, n in rows}:
+        ids = sorted({i for i, n in rows if n == name})
+        for k, i in enumerate(ids):
+            want[(i, name)] = name if k == 0 else (None if name is None else f"{name} #{k}")
+    assert got == want
