@@ -22,6 +22,23 @@ def interest_totals(silver: DataFrame, weights: dict | None = None) -> DataFrame
     partitioning.  The group-by runs a partial aggregate before the shuffle,
     which also absorbs a hot customer (a shared kiosk account) map-side.
     """
+    totals = partial_totals(silver, weights)
+    return totals.select(
+        "customer_id",
+        "category",
+        sixtieths_to_score(F.col("score_sixtieths")).alias("interest_score"),
+        "event_count",
+        "last_interaction",
+    )
+
+
+def partial_totals(silver: DataFrame, weights: dict | None = None) -> DataFrame:
+    """Mergeable per-(customer, category) totals of some silver rows.
+
+    ``score_sixtieths`` is the exact integer sum (NULL when every score is
+    NULL), so totals of disjoint row sets merge exactly with
+    :func:`merge_totals`.
+    """
     scored = silver.select(
         "customer_id",
         "category",
@@ -29,12 +46,38 @@ def interest_totals(silver: DataFrame, weights: dict | None = None) -> DataFrame
         intent_sixtieths("event_type", "duration_seconds", weights).alias("_s60"),
     )
     return scored.groupBy("customer_id", "category").agg(
-        sixtieths_to_score(F.sum("_s60")).alias("interest_score"),
+        F.sum("_s60").alias("score_sixtieths"),
         F.count(F.lit(1)).alias("event_count"),
         F.max("event_timestamp").alias("last_interaction"),
     )
 
 
+def merge_totals(*parts: DataFrame) -> DataFrame:
+    """Merge totals of disjoint row sets (sums add, latest time wins)."""
+    cols = ["customer_id", "category", "score_sixtieths", "event_count", "last_interaction"]
+    union = parts[0].select(*cols)
+    for p in parts[1:]:
+        union = union.unionByName(p.select(*cols))
+    return union.groupBy("customer_id", "category").agg(
+        F.sum("score_sixtieths").alias("score_sixtieths"),
+        F.sum("event_count").cast("long").alias("event_count"),
+        F.max("last_interaction").alias("last_interaction"),
+    )
+
+
+def gold_from_totals(totals: DataFrame) -> DataFrame:
+    """The ranked gold table from merged totals."""
+    return rank_interest(
+        totals.select(
+            "customer_id",
+            "category",
+            sixtieths_to_score(F.col("score_sixtieths")).alias("interest_score"),
+            "event_count",
+            "last_interaction",
+        )
+    )
+
+
 def rank_interest(totals: DataFrame) -> DataFrame:
     """Rank a customer's categories by score, descending, NULL last (1, 1, 3)."""
     w = Window.partitionBy("customer_id").orderBy(F.col("interest_score").desc_nulls_last())
