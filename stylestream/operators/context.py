@@ -28,6 +28,21 @@ def request_messages(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", last_message_text("messages").alias("message"))
 
 
+def last_turns(conversations: DataFrame) -> DataFrame:
+    """Role and text of the final turn of every conversation (one row per turn in).
+
+    ``max_by`` is a partial aggregate, so a very long conversation is reduced
+    map-side; turns without a number never win, and a conversation with no
+    numbered turn gets a NULL role and empty text.
+    """
+    last = conversations.groupBy("conv_id").agg(F.max_by(F.struct("role", "text"), F.col("turn")).alias("_last"))
+    return last.select(
+        "conv_id",
+        F.col("_last.role").alias("role"),
+        F.coalesce(F.col("_last.text"), F.lit("")).alias("text"),
+    )
+
+
 def request_customers(requests: DataFrame) -> DataFrame:
     """``request_id``, ``message`` and the member id found in the message."""
     return request_messages(requests).withColumn("customer_id", extract_customer_id("message"))

@@ -15,6 +15,7 @@ from stylestream.operators.context import (
     attach_context,
     classify_requests,
     customer_context,
+    last_turns,
     profile_lookup as lookup_profiles,
     recent_activity as recent_activity_rows,
     recent_facet,
@@ -38,20 +39,8 @@ def last_message(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_last_message(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Role and text of the final turn of every stored conversation.
-
-    ``max_by`` is a partial aggregate, so a very long conversation is reduced
-    map-side; turns without a number never win.
-    """
-    conv = read_input(spark, data_dir, "conversations")
-    last = conv.groupBy("conv_id").agg(
-        F.max_by(F.struct("role", "text"), F.col("turn")).alias("_last")
-    )
-    return last.select(
-        "conv_id",
-        F.col("_last.role").alias("role"),
-        F.coalesce(F.col("_last.text"), F.lit("")).alias("text"),
-    )
+    """Role and text of the final turn of every stored conversation."""
+    return last_turns(read_input(spark, data_dir, "conversations"))
 
 
 def extract_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -244,3 +244,29 @@ SELECT request_id, CAST(rank AS INTEGER) AS rank, product_id, product_name, cate
 FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, product_id) AS rank FROM scored) r
 WHERE rank <= 10
 """
+
+# Index work per change: insert, delete, or for an update re-embed when the
+# description changes, payload update when another column changes, else none.
+INDEX_CHANGE_PLAN_SQL = f"""
+WITH d AS (SELECT *, {DESCRIPTION_EXPR} AS description FROM catalog_changes),
+k AS (
+  SELECT commit_version, product_id,
+         bool_or(change_type = 'insert') AS ins, bool_or(change_type = 'delete') AS del,
+         max(description) FILTER (WHERE change_type = 'update_preimage') AS pre_d,
+         max(description) FILTER (WHERE change_type = 'update_postimage') AS post_d,
+         max(struct_pack(product_name, category, subcategory, brand, price)) FILTER (WHERE change_type = 'update_preimage') AS pre,
+         max(struct_pack(product_name, category, subcategory, brand, price)) FILTER (WHERE change_type = 'update_postimage') AS post
+  FROM d GROUP BY commit_version, product_id)
+SELECT commit_version, product_id,
+       CASE WHEN ins THEN 'insert' WHEN del THEN 'delete'
+            WHEN pre_d IS DISTINCT FROM post_d THEN 'reembed'
+            WHEN pre IS DISTINCT FROM post THEN 'payload_update' ELSE 'no_op' END AS action
+FROM k
+"""
+
+# Catalog after change-feed version 12, and silver joined to it.
+CATALOG_AS_OF_12_SQL = CATALOG_AS_OF_6_SQL.replace("commit_version <= 6", "commit_version <= 12")
+
+SILVER_AFTER_CHANGES_SQL = SILVER_SQL.replace(
+    "LEFT JOIN product_catalog p", f"LEFT JOIN ({CATALOG_AS_OF_12_SQL}) p"
+)

@@ -120,3 +120,19 @@ def test_number_rendering_matches_python(spark):
     assert got == [repr(v) if v is not None else "None" for v in values]
     ones = one_col(spark, [1.25, 5.0, 0.75, 2.35, 1601.9666666666667, None], lambda c: fixed_decimals(c, 1), "double")
     assert ones == ["1.2", "5.0", "0.8", f"{2.35:.1f}", "1602.0", "None"]
+
+
+def test_last_turn_ignores_unnumbered_turns(spark):
+    from stylestream.operators.context import last_turns
+
+    # Made-up conversation turns.
+    rows = [
+        (1, 0, "user", "hello"),
+        (1, 1, "assistant", "hi there"),
+        (1, None, "user", "late text without a turn"),
+        (2, 0, "user", None),
+        (3, None, "user", "no numbered turn"),
+    ]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: (r.role, r.text) for r in last_turns(df).collect()}
+    assert got == {1: ("assistant", "hi there"), 2: ("user", ""), 3: (None, "")}

@@ -30,6 +30,7 @@ CASES = [
     (quality_jobs.number_sessions, sql.NUMBER_SESSIONS_SQL),
     (search_jobs.embed_text_hashing, sql.EMBED_TEXT_HASHING_SQL),
     (search_jobs.product_search_topk, sql.PRODUCT_SEARCH_TOPK_SQL),
+    (search_jobs.index_change_plan, sql.INDEX_CHANGE_PLAN_SQL),
 ]
 
 

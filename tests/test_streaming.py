@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from stylestream.functions.events import timestamp_literal
 from stylestream.operators.catalog import catalog_as_of
 from stylestream.operators.enrich import enrich_events, landed_events
 from stylestream.operators.interest import category_interest, interest_totals
@@ -42,9 +43,9 @@ def test_three_arrival_batches_equal_one_batch(spark, tables):
     for i, (lo, hi) in enumerate(zip(splits[:-1], splits[1:])):
         part = clicks
         if lo:
-            part = part.where(F.col("arrived_at") >= F.lit(lo))
+            part = part.where(F.col("arrived_at") >= timestamp_literal(lo))
         if hi:
-            part = part.where(F.col("arrived_at") < F.lit(hi))
+            part = part.where(F.col("arrived_at") < timestamp_literal(hi))
         export_landing_files(spark, part, landing)
         # A new pipeline object each time: state comes from the checkpoints.
         InterestPipeline(spark, root, landing).refresh(products)
@@ -74,9 +75,9 @@ def test_full_refresh_uses_changed_catalog(spark, tables):
 def test_stream_dedup_keeps_one_copy_per_id(spark, tables):
     clicks = tables["clicks"]
     landing, root = work_dir(spark, "landing"), work_dir(spark, "dedup")
-    export_landing_files(spark, clicks.where(F.col("arrived_at") < F.lit(dt.datetime(2024, 1, 15))), landing)
+    export_landing_files(spark, clicks.where(F.col("arrived_at") < timestamp_literal(dt.datetime(2024, 1, 15))), landing)
     dedup_stream(spark, stream_landing_files(spark, landing, max_files_per_trigger=50), f"{root}/t", f"{root}/c")
-    export_landing_files(spark, clicks.where(F.col("arrived_at") >= F.lit(dt.datetime(2024, 1, 15))), landing)
+    export_landing_files(spark, clicks.where(F.col("arrived_at") >= timestamp_literal(dt.datetime(2024, 1, 15))), landing)
     dedup_stream(spark, stream_landing_files(spark, landing, max_files_per_trigger=50), f"{root}/t", f"{root}/c")
     got = spark.read.parquet(f"{root}/t")
     batch = first_copies(landed_events(clicks, keep_file=True)).select(*EVENT_COLUMNS)
