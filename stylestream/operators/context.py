@@ -52,8 +52,8 @@ def one_profile_per_customer(profiles: DataFrame) -> DataFrame:
     """One whole profile row per customer_id (the smallest by all columns).
 
     Picking by a total order keeps the choice deterministic when a member is
-    listed more than once.  ``min_by`` over a struct is a partial aggregate,
-    so repeated ids are reduced map-side before the shuffle.
+    listed more than once.  ``min`` over a struct is a partial aggregate, so
+    repeated ids are reduced map-side before the shuffle.
     """
     others = [c for c in PROFILE_COLUMNS if c != "customer_id"]
     packed = F.struct(*[F.col(c) for c in others])
@@ -144,7 +144,7 @@ def customer_context(
     return prof.join(cats, "customer_id", "full_outer").join(acts, "customer_id", "full_outer")
 
 
-def _empty_array_of(col: str, fields: list[str], sample: DataFrame) -> F.Column:
+def _empty_array_of(col: str, sample: DataFrame) -> F.Column:
     return F.coalesce(F.col(col), F.array().cast(sample.schema[col].dataType))
 
 
@@ -160,8 +160,8 @@ def attach_context(request_ids: DataFrame, context: DataFrame) -> DataFrame:
         "request_id",
         "customer_id",
         "profile",
-        _empty_array_of("categories", CATEGORY_FIELDS, context).alias("categories"),
-        _empty_array_of("activity", ACTIVITY_FIELDS, context).alias("activity"),
+        _empty_array_of("categories", context).alias("categories"),
+        _empty_array_of("activity", context).alias("activity"),
         *[c for c in request_ids.columns if c not in ("request_id", "customer_id")],
     )
 
