@@ -21,12 +21,11 @@ from stylestream.operators.assistant import (
     template_reply,
 )
 from stylestream.operators.context import vibe_query as expand_query
-from stylestream.operators.vector_index import build_index
 from stylestream.plans.context_jobs import request_context_frame
-from stylestream.plans.search_jobs import SEARCH_K, search_index
+from stylestream.plans.search_jobs import SEARCH_K, catalog_index, search_index
 from stylestream.schemas import RECOMMENDATION_COLUMNS
 from stylestream.session import work_dir
-from stylestream.sources.tables import overwrite_table, read_input
+from stylestream.sources.tables import overwrite_table
 
 
 def hits_per_request(hits: DataFrame) -> DataFrame:
@@ -54,9 +53,10 @@ def assistant_frame(
         "query_text", expand_query("message", "categories", "activity")
     )
     ctx = overwrite_table(ctx, work_dir(spark, "request_context"))
+    rows = None
     if index is None:
-        index, _ = build_index(read_input(spark, data_dir, "product_catalog"))
-    hits = hits_per_request(search_index(ctx.select("request_id", "query_text"), index, "query_text", k))
+        index, rows = catalog_index(spark, data_dir)
+    hits = hits_per_request(search_index(ctx.select("request_id", "query_text"), index, "query_text", k, rows))
     joined = ctx.join(hits, "request_id", "left")
     return joined.withColumn("hits", F.coalesce("hits", F.array().cast(hits.schema["hits"].dataType)))
 

@@ -125,32 +125,51 @@ def product_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync_versions(spark, VersionedTable(spark, root), changes, versions)
 
 
-def search_index(queries: DataFrame, index: DataFrame, text_col: str = "query_text", k: int = SEARCH_K) -> DataFrame:
+def search_index(
+    queries: DataFrame,
+    index: DataFrame,
+    text_col: str = "query_text",
+    k: int = SEARCH_K,
+    index_rows: int | None = None,
+) -> DataFrame:
     """Top-k index products per query text by hashed-token cosine.
 
     Returns request_id, rank, the payload columns and score.
     """
-    qv = queries.select("request_id", hashed_embedding(text_col).alias("vec"))
+    spark = queries.sparkSession
+    # The query side can be a long plan (context, expansion, embedding); it is
+    # stored once so sizing the blocks and scoring do not both recompute it.
+    qv = overwrite_table(
+        queries.select("request_id", hashed_embedding(text_col).alias("vec")), work_dir(spark, "query_vectors")
+    )
     iv = index.select("product_id", F.col("embedding").alias("vec"))
-    hits = topk_similar(qv, iv, k, "request_id", "product_id", metric="counts")
+    hits = topk_similar(qv, iv, k, "request_id", "product_id", metric="counts", item_rows=index_rows)
     payload = index.select(*PRODUCT_COLUMNS)
     return hits.join(payload, "product_id").select(*SEARCH_HIT_COLUMNS)
 
 
+def catalog_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """The product index of the catalog in ``data_dir`` and an upper bound on
+    its row count (the catalog's row count, read from Parquet metadata)."""
+    products = read_input(spark, data_dir, "product_catalog")
+    index, _ = build_index(products)
+    return index, products.count()
+
+
 def product_search_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best products per request for its last message text."""
-    index, _ = build_index(read_input(spark, data_dir, "product_catalog"))
+    index, rows = catalog_index(spark, data_dir)
     req = read_input(spark, data_dir, "chat_requests")
     queries = req.select("request_id", last_message_text("messages").alias("query_text"))
-    return search_index(queries, index)
+    return search_index(queries, index, index_rows=rows)
 
 
 def personalized_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best products per request for its customer-aware expanded query."""
     from stylestream.plans.context_jobs import vibe_query
 
-    index, _ = build_index(read_input(spark, data_dir, "product_catalog"))
-    return search_index(vibe_query(spark, data_dir), index)
+    index, rows = catalog_index(spark, data_dir)
+    return search_index(vibe_query(spark, data_dir), index, index_rows=rows)
 
 
 def dense_vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +184,7 @@ def product_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate top-10 products per request (IVF), with exact scores."""
     from stylestream.operators.knn import approx_topk_similar
 
-    index, _ = build_index(read_input(spark, data_dir, "product_catalog"))
+    index, _ = catalog_index(spark, data_dir)
     req = read_input(spark, data_dir, "chat_requests")
     qv = req.select("request_id", hashed_embedding(last_message_text("messages")).alias("vec"))
     iv = index.select("product_id", F.col("embedding").alias("vec"))
