@@ -25,7 +25,7 @@ from stylestream.plans.context_jobs import request_context_frame
 from stylestream.plans.search_jobs import SEARCH_K, catalog_index, search_index
 from stylestream.schemas import RECOMMENDATION_COLUMNS
 from stylestream.session import work_dir
-from stylestream.sources.tables import overwrite_table
+from stylestream.sources.tables import write_new_table
 
 
 def hits_per_request(hits: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def assistant_frame(
     ctx = request_context_frame(spark, data_dir, requests).withColumn(
         "query_text", expand_query("message", "categories", "activity")
     )
-    ctx = overwrite_table(ctx, work_dir(spark, "request_context"))
+    ctx = write_new_table(ctx, work_dir(spark, "request_context"))
     rows = None
     if index is None:
         index, rows = catalog_index(spark, data_dir)
@@ -135,4 +135,4 @@ def recommend_frame(
 def recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """One recommendation reply per chat request, stored once by request."""
     out = recommend_frame(spark, data_dir)
-    return overwrite_table(out.select(*RECOMMENDATION_COLUMNS), work_dir(spark, "recommendations"))
+    return write_new_table(out.select(*RECOMMENDATION_COLUMNS), work_dir(spark, "recommendations"))

@@ -26,7 +26,7 @@ from stylestream.operators.context import (
 from stylestream.operators.interest import interest_totals, top_categories as top_category_rows
 from stylestream.plans.interest_jobs import DEFAULT_AS_OF, DEFAULT_LOOKBACK_HOURS, gold_batch, silver_batch
 from stylestream.session import work_dir
-from stylestream.sources.tables import overwrite_table, read_input
+from stylestream.sources.tables import write_new_table, read_input
 
 TOP_CATEGORIES = 5
 RECENT_EVENTS = 20
@@ -137,4 +137,4 @@ def customer_context_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("categories", F.array().cast(ctx.schema["categories"].dataType)).alias("categories"),
         F.coalesce("activity", F.array().cast(ctx.schema["activity"].dataType)).alias("activity"),
     )
-    return overwrite_table(snap, work_dir(spark, "customer_context_snapshot"))
+    return write_new_table(snap, work_dir(spark, "customer_context_snapshot"))

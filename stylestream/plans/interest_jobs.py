@@ -17,7 +17,7 @@ from stylestream.operators.enrich import enrich_events, landed_events, lookback
 from stylestream.operators.interest import category_interest, score_events
 from stylestream.functions.events import parse_event_time
 from stylestream.session import work_dir
-from stylestream.sources.tables import overwrite_table, read_input
+from stylestream.sources.tables import write_new_table, read_input
 
 # Reference time of the recent-browsing window for the stored test period.
 DEFAULT_AS_OF = dt.datetime(2024, 1, 29, 0, 0, 0)
@@ -39,7 +39,7 @@ def gold_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_interest_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every enriched event by intent, rank each customer's categories,
     and replace the stored gold table with the result."""
-    return overwrite_table(gold_batch(spark, data_dir), work_dir(spark, "gold_category_interest"))
+    return write_new_table(gold_batch(spark, data_dir), work_dir(spark, "gold_category_interest"))
 
 
 def intent_score_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from stylestream.sources.files import (
     write_csv,
     write_jsonl,
 )
-from stylestream.sources.tables import INPUT_TABLES, overwrite_table, read_input
+from stylestream.sources.tables import INPUT_TABLES, VersionedTable, read_input
 
 PRODUCT_EXPORT_COLUMNS = ["product_id", "product_name", "brand", "price"]
 PREVIEW_ROWS = 5
@@ -70,19 +70,31 @@ def clickstream_landing_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("file_name", *EVENT_COLUMNS)
 
 
-def load_products(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
-    """Read the product catalog CSV and replace the bronze products table."""
-    return overwrite_table(read_products_csv(spark, csv_path), table_path)
+def load_products(spark: SparkSession, csv_path: str, table_root: str) -> DataFrame:
+    """Read the product catalog CSV and replace the bronze products table.
+
+    The table under ``table_root`` is versioned: each load commits a new
+    version, which becomes the table's current content.
+    """
+    return VersionedTable(spark, table_root).commit(read_products_csv(spark, csv_path))
 
 
 def load_profiles(spark: SparkSession, csv_path: str, schema_name: str, location: str) -> tuple[DataFrame, int]:
     """Load the profile CSV into ``<schema_name>.bronze_customer_profiles``.
 
-    The schema is created at ``location`` if missing and the table is
-    overwritten.  Returns the table and its row count.
+    The schema is created at ``location`` if missing.  Each load saves a new
+    table ``bronze_customer_profiles_<n>`` and points the view
+    ``bronze_customer_profiles`` at it, which replaces what readers of that
+    name see without removing earlier loads.  Returns the table and its row
+    count.
     """
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema_name}` LOCATION '{location}'")
-    table = f"`{schema_name}`.bronze_customer_profiles"
-    read_profiles_csv(spark, csv_path).write.mode("overwrite").saveAsTable(table)
-    loaded = spark.table(table)
+    existing = {t.name for t in spark.catalog.listTables(schema_name)}
+    n = 0
+    while f"bronze_customer_profiles_{n:06d}" in existing:
+        n += 1
+    versioned = f"`{schema_name}`.bronze_customer_profiles_{n:06d}"
+    read_profiles_csv(spark, csv_path).write.mode("errorifexists").saveAsTable(versioned)
+    spark.sql(f"CREATE OR REPLACE VIEW `{schema_name}`.bronze_customer_profiles AS SELECT * FROM {versioned}")
+    loaded = spark.table(f"`{schema_name}`.bronze_customer_profiles")
     return loaded, loaded.count()

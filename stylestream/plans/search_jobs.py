@@ -23,7 +23,7 @@ from stylestream.operators.vector_index import (
 )
 from stylestream.schemas import INDEX_COLUMNS, PRODUCT_COLUMNS, SEARCH_HIT_COLUMNS
 from stylestream.session import work_dir
-from stylestream.sources.tables import VersionedTable, overwrite_table, read_input
+from stylestream.sources.tables import VersionedTable, write_new_table, read_input
 
 SEARCH_K = 10
 AS_OF_VERSION = 6
@@ -59,7 +59,7 @@ def create_or_get_index(spark: SparkSession, root: str, products: DataFrame, emb
             raise ValueError(f"index at {root} was built by {table.properties().get('embedder')!r}, not {embedder_id!r}")
         return table.read()
     index, conflicts = build_index(products, embed)
-    overwrite_table(conflicts, f"{root}/conflicts")
+    write_new_table(conflicts, f"{root}/conflicts")
     return table.commit(index, {**INDEX_PROPERTIES, "embedder": embedder_id, "catalog_version": 0})
 
 
@@ -139,7 +139,7 @@ def search_index(
     spark = queries.sparkSession
     # The query side can be a long plan (context, expansion, embedding); it is
     # stored once so sizing the blocks and scoring do not both recompute it.
-    qv = overwrite_table(
+    qv = write_new_table(
         queries.select("request_id", hashed_embedding(text_col).alias("vec")), work_dir(spark, "query_vectors")
     )
     iv = index.select("product_id", F.col("embedding").alias("vec"))

@@ -1,15 +1,24 @@
 """Reading input tables and writing stored tables.
 
-Stored tables are Parquet folders.  A table that is replaced on refresh is
-written as a new version folder and switched to by a small pointer file only
-after the write succeeded, so readers never see a half-written table and a
-failed refresh leaves the previous version in place.
+Stored tables are Parquet folders that are only ever added, never removed
+or rewritten in place:
+
+* ``write_new_table`` writes a table to a path that must not exist yet.
+* ``VersionedTable`` keeps numbered version folders plus one small pointer
+  file per version; readers take the newest pointer.  A table is "replaced"
+  by committing a new version, and a failed write leaves the previous
+  version current, because the pointer is created only after the data.
+* ``BatchLog`` keeps the outputs of streaming micro-batches: each batch is
+  written to a fresh folder and then recorded by a marker named after its
+  batch id; a batch re-run after a failure finds its marker and writes
+  nothing, so every batch counts exactly once.
+* ``JsonLog`` keeps small state records (one file per record).
 """
 
 from __future__ import annotations
 
 import json
-import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,14 +43,24 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 text file through the Hadoop file system."""
+def _create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create ``path`` with ``text`` atomically; False if it already exists.
+
+    The text is written to a uniquely named hidden file first and then
+    renamed into place, so readers never see a partial file.
+    """
     fs, hpath = _hadoop_fs(spark, path)
-    out = fs.create(hpath, True)
+    parent = hpath.getParent()
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(parent, f".{hpath.getName()}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(hpath) or not fs.rename(tmp, hpath):
+        fs.delete(tmp, False)
+        return False
+    return True
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
@@ -58,37 +77,66 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
+def _list_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, hpath = _hadoop_fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(
+        s.getPath().getName() for s in fs.listStatus(hpath) if not s.getPath().getName().startswith((".", "_"))
+    )
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
-def overwrite_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+def write_new_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` and return it read back.
+
+    ``path`` must not exist; reading the written table back also cuts the
+    lineage for later stages.
+    """
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+class JsonLog:
+    """Numbered JSON records under ``root``; the newest one is current."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def latest(self) -> dict | None:
+        names = [n for n in _list_names(self.spark, self.root) if n.endswith(".json")]
+        if not names:
+            return None
+        return json.loads(read_text_file(self.spark, f"{self.root}/{names[-1]}"))
+
+    def append(self, record: dict) -> None:
+        names = [n for n in _list_names(self.spark, self.root) if n.endswith(".json")]
+        number = int(names[-1].split(".")[0]) + 1 if names else 0
+        if not _create_file(self.spark, f"{self.root}/{number:09d}.json", json.dumps(record)):
+            raise RuntimeError(f"another writer recorded state {number} under {self.root}")
+
+
 class VersionedTable:
-    """A table kept as numbered version folders plus a ``_CURRENT`` pointer.
+    """A table kept as numbered version folders and one pointer per version.
 
-    ``commit`` writes a new version folder and then atomically replaces the
-    pointer, so a crash mid-write leaves the previous version current.  The
-    pointer records free-form properties (for example which embedder made a
-    vector index, or the last change-feed version applied).
+    ``commit`` writes a new version folder, then creates its pointer; the
+    newest pointer names the current version and carries free-form
+    properties (for example which embedder made a vector index, or the last
+    change-feed version applied).
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    @property
-    def pointer_path(self) -> str:
-        return f"{self.root}/_CURRENT"
+        self.log = JsonLog(spark, f"{self.root}/_versions")
 
     def current(self) -> dict | None:
-        text = read_text_file(self.spark, self.pointer_path)
-        return json.loads(text) if text else None
+        return self.log.latest()
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -106,14 +154,52 @@ class VersionedTable:
     def commit(self, df: DataFrame, properties: dict | None = None) -> DataFrame:
         state = self.current()
         version = (state["version"] + 1) if state else 0
-        path = f"{self.root}/v{version:06d}-{int(time.time() * 1000)}"
+        path = f"{self.root}/v{version:09d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         merged = {**(state or {}).get("properties", {}), **(properties or {})}
-        tmp = f"{self.pointer_path}.{version}.tmp"
-        write_text_file(self.spark, tmp, json.dumps({"version": version, "path": path, "properties": merged}))
-        fs, src = _hadoop_fs(self.spark, tmp)
-        _, dst = _hadoop_fs(self.spark, self.pointer_path)
-        if fs.exists(dst):
-            fs.delete(dst, False)
-        fs.rename(src, dst)
+        self.log.append({"version": version, "path": path, "properties": merged})
         return self.spark.read.parquet(path)
+
+
+class BatchLog:
+    """Exactly-once outputs of streaming micro-batches under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.commits = f"{self.root}/_commits"
+
+    def _markers(self) -> dict[int, str]:
+        out = {}
+        for name in _list_names(self.spark, self.commits):
+            batch, _, folder = name.partition("=")
+            out.setdefault(int(batch), f"{self.root}/{folder}")
+        return out
+
+    def recorded(self, batch_id: int) -> bool:
+        """True when the batch's rows were already written and recorded."""
+        return batch_id in self._markers()
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch's rows unless that batch is already recorded."""
+        if self.recorded(batch_id):
+            return
+        folder = f"batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        _create_file(self.spark, f"{self.commits}/{batch_id:012d}={folder}", "")
+
+    def paths(self, after: int | None = None) -> list[str]:
+        marks = self._markers()
+        return [marks[b] for b in sorted(marks) if after is None or b > after]
+
+    def last_batch(self) -> int | None:
+        marks = self._markers()
+        return max(marks) if marks else None
+
+    def read(self, schema=None, after: int | None = None) -> DataFrame | None:
+        """Rows of all recorded batches (or those after ``after``)."""
+        paths = self.paths(after)
+        if not paths:
+            return self.spark.createDataFrame([], schema) if schema is not None else None
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(*paths)

@@ -7,9 +7,9 @@
   index version, and the last applied commit version is recorded with it, so
   a re-run batch after a restart applies nothing twice.
 * ``answer_requests_stream`` answers chat requests as they arrive: each
-  micro-batch runs the batch recommendation plan on its requests and writes
-  its rows to ``<output>/batch=<id>``, replacing that folder if the batch is
-  re-run, so every request is written exactly once across restarts.
+  micro-batch runs the batch recommendation plan on its requests and records
+  its rows in a ``BatchLog``; a batch re-run after a restart finds its
+  record and writes nothing, so every request is written exactly once.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stylestream.operators.catalog import latest_changes
 from stylestream.operators.vector_index import sync_index
-from stylestream.sources.tables import VersionedTable
+from stylestream.sources.tables import BatchLog, VersionedTable
 from stylestream.streaming.interest_refresh import _raise_if_failed
 
 
@@ -68,10 +68,12 @@ def answer_requests_stream(
     ``answer`` maps a batch DataFrame of requests to recommendation rows.
     """
 
+    log = BatchLog(spark, output_path)
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        answer(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{output_path}/batch={batch_id}"
-        )
+        if log.recorded(batch_id):
+            return
+        log.write(answer(batch).withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     query = (
         requests.writeStream.option("checkpointLocation", checkpoint)
@@ -81,4 +83,4 @@ def answer_requests_stream(
     )
     query.awaitTermination()
     _raise_if_failed(query)
-    return spark.read.parquet(output_path).drop("batch_id", "batch")
+    return log.read().drop("batch_id")

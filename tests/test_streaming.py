@@ -15,7 +15,7 @@ from stylestream.plans import assistant_jobs, search_jobs
 from stylestream.schemas import EVENT_COLUMNS
 from stylestream.session import work_dir
 from stylestream.sources.files import export_landing_files, stream_landing_files
-from stylestream.sources.tables import overwrite_table, read_input
+from stylestream.sources.tables import write_new_table, read_input
 from stylestream.streaming.event_streams import dedup_stream, read_running_interest, running_interest
 from stylestream.streaming.interest_refresh import InterestPipeline
 from stylestream.streaming.serving_streams import answer_requests_stream, sync_index_stream
@@ -115,7 +115,7 @@ def test_request_stream_equals_batch(spark, tables, sf0001):
     requests = tables["requests"]
     feed, out = work_dir(spark, "requests"), work_dir(spark, "answers")
     requests.repartition(5, "request_id").write.parquet(feed)
-    index = overwrite_table(build_index(tables["products"])[0], work_dir(spark, "index"))
+    index = write_new_table(build_index(tables["products"])[0], work_dir(spark, "index"))
     stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 2).parquet(feed)
 
     def answer(batch):
