@@ -51,12 +51,24 @@ def enrich_events(bronze: DataFrame, products: DataFrame) -> DataFrame:
     ).select(*SILVER_COLUMNS)
 
 
+SILVER_PARTITION = "event_date"
+
+
+def with_event_date(silver: DataFrame) -> DataFrame:
+    """Add the ``event_date`` partition column of the stored silver table."""
+    return silver.withColumn(SILVER_PARTITION, F.to_date(F.col("event_timestamp")))
+
+
 def lookback(silver: DataFrame, as_of, hours: int = 48, ts_col: str = "event_timestamp") -> DataFrame:
     """Rows at or after ``as_of`` minus ``hours``, with no upper bound.
 
     Rows with a NULL time fail the comparison and are dropped.  ``as_of`` is a
-    ``datetime`` or timestamp text; the bound is a constant, so Parquet scans
-    of a time-partitioned silver table can prune on it.
+    ``datetime`` or timestamp text; the bound is a constant.  When the input
+    is the stored silver table, partitioned by ``event_date``, a matching
+    date bound is added so the scan reads only the last few date partitions.
     """
     bound = timestamp_literal(as_of) - F.make_dt_interval(F.lit(0), F.lit(hours))
-    return silver.where(F.col(ts_col) >= bound)
+    out = silver.where(F.col(ts_col) >= bound)
+    if SILVER_PARTITION in silver.columns:
+        out = out.where(F.col(SILVER_PARTITION) >= F.to_date(bound))
+    return out

@@ -19,7 +19,8 @@ from stylestream.functions.events import parse_event_time
 from stylestream.session import work_dir
 from stylestream.sources.tables import write_new_table, read_input
 
-# Reference time of the recent-browsing window for the stored test period.
+# End of the recent-browsing window used by the request jobs (the stored
+# clickstream covers January 2024).
 DEFAULT_AS_OF = dt.datetime(2024, 1, 29, 0, 0, 0)
 DEFAULT_LOOKBACK_HOURS = 48
 
@@ -55,7 +56,7 @@ def event_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookback_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows of the 48 hours before the reference time, later ones kept."""
+    """Silver rows from 48 hours before the as-of time onward, later ones kept."""
     return lookback(silver_batch(spark, data_dir), DEFAULT_AS_OF, DEFAULT_LOOKBACK_HOURS)
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from stylestream.plans import context_jobs, interest_jobs, io_jobs, quality_jobs, search_jobs
-from stylestream.plans import reference_sql as sql
+from stylestream.plans import expected_sql as sql
 from tests.rows import assert_same
 
 CASES = [

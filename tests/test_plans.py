@@ -28,3 +28,19 @@ def test_no_row_at_a_time_python_udf(spark, sf001):
     ):
         text = plan_text(df)
         assert "BatchEvalPython" not in text
+
+
+def test_lookback_prunes_date_partitions_of_stored_silver(spark, tmp_path):
+    import datetime as dt
+
+    from stylestream.operators.enrich import SILVER_PARTITION, enrich_events, lookback, with_event_date
+    from tests import fixtures
+
+    path = str(tmp_path / "silver")
+    with_event_date(enrich_events(fixtures.events(spark), fixtures.products(spark))).write.partitionBy(
+        SILVER_PARTITION
+    ).parquet(path)
+    recent = lookback(spark.read.parquet(path), dt.datetime(2024, 1, 10), 48)
+    text = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in text and "2024-01-08" in text
+    assert sorted(r.event_id for r in recent.collect()) == ["e_000001", "e_000002", "e_000004", "e_000005"]

@@ -69,7 +69,7 @@ def test_full_refresh_uses_changed_catalog(spark, tables):
     changed = catalog_as_of(products, tables["changes"], 12)
     pipe.full_refresh(changed)
     want = enrich_events(landed_events(clicks), changed)
-    assert rows(pipe.silver()) == rows(want)
+    assert rows(pipe.silver().select(*want.columns)) == rows(want)
 
 
 def test_stream_dedup_keeps_one_copy_per_id(spark, tables):
