@@ -43,13 +43,15 @@ def assistant_frame(
     requests: DataFrame | None = None,
     index: DataFrame | None = None,
     k: int = SEARCH_K,
+    context: DataFrame | None = None,
 ) -> DataFrame:
     """Per request: message, member id, context, expanded query and hits.
 
     The context is stored once (it feeds both the search and the prompt), so
-    the plan does not recompute the clickstream reductions twice.
+    the plan does not recompute the clickstream reductions twice.  A
+    precomputed per-customer ``context`` table may be passed in.
     """
-    ctx = request_context_frame(spark, data_dir, requests).withColumn(
+    ctx = request_context_frame(spark, data_dir, requests, context).withColumn(
         "query_text", expand_query("message", "categories", "activity")
     )
     ctx = write_new_table(ctx, work_dir(spark, "request_context"))
@@ -104,9 +106,10 @@ def recommend_frame(
     model_factory=None,
     options: dict | None = None,
     index: DataFrame | None = None,
+    context: DataFrame | None = None,
 ) -> DataFrame:
     """Recommendation rows (not stored) for a table of requests."""
-    frame = assistant_frame(spark, data_dir, requests, index)
+    frame = assistant_frame(spark, data_dir, requests, index, context=context)
     base = frame.select(
         "request_id",
         "customer_id",

@@ -89,11 +89,30 @@ def context_for_customers(
     return customer_context(profiles, cats, acts, customers)
 
 
-def request_context_frame(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
-    """Requests with message, member id and the three context parts."""
+def serving_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Context of every customer with a profile or events, stored once.
+
+    A request stream looks its requests up in this table instead of reducing
+    the clickstream again for every micro-batch.
+    """
+    return write_new_table(context_for_customers(spark, data_dir, None), work_dir(spark, "serving_context"))
+
+
+def request_context_frame(
+    spark: SparkSession,
+    data_dir: str,
+    requests: DataFrame | None = None,
+    context: DataFrame | None = None,
+) -> DataFrame:
+    """Requests with message, member id and the three context parts.
+
+    ``context`` is a precomputed per-customer context table (see
+    ``serving_context``); without it, context is computed for the requested
+    customers only.
+    """
     req = requests if requests is not None else read_input(spark, data_dir, "chat_requests")
     ids = request_customers(req)
-    ctx = context_for_customers(spark, data_dir, ids)
+    ctx = context if context is not None else context_for_customers(spark, data_dir, ids)
     return attach_context(ids, ctx)
 
 

@@ -118,8 +118,12 @@ def test_request_stream_equals_batch(spark, tables, sf0001):
     index = write_new_table(build_index(tables["products"])[0], work_dir(spark, "index"))
     stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 2).parquet(feed)
 
+    from stylestream.plans.context_jobs import serving_context
+
+    context = serving_context(spark, sf0001)
+
     def answer(batch):
-        return assistant_jobs.recommend_frame(spark, sf0001, requests=batch, index=index)
+        return assistant_jobs.recommend_frame(spark, sf0001, requests=batch, index=index, context=context)
 
     got = answer_requests_stream(spark, stream, answer, out, f"{out}/_ckpt")
     got = answer_requests_stream(spark, stream, answer, out, f"{out}/_ckpt")
