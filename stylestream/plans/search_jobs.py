@@ -21,7 +21,7 @@ from stylestream.operators.vector_index import (
     decided_for_version,
     sync_index,
 )
-from stylestream.schemas import INDEX_COLUMNS, PRODUCT_COLUMNS, SEARCH_HIT_COLUMNS
+from stylestream.schemas import PRODUCT_COLUMNS, SEARCH_HIT_COLUMNS
 from stylestream.session import work_dir
 from stylestream.sources.tables import VersionedTable, write_new_table, read_input
 
@@ -148,6 +148,36 @@ def search_index(
     return hits.join(payload, "product_id").select(*SEARCH_HIT_COLUMNS)
 
 
+def search_stored_index(
+    spark: SparkSession,
+    root: str,
+    queries: DataFrame,
+    text_col: str = "query_text",
+    k: int = SEARCH_K,
+    embed=None,
+    embedder_id: str = HASH_EMBEDDER_ID,
+) -> DataFrame:
+    """Top-k products per query from the stored index at ``root``.
+
+    Queries must be embedded by the model that built the index: the index
+    records its embedder, and a different ``embedder_id`` is refused.  With
+    the default hashed-token embedder, scores use exact integer counts;
+    with a caller's model, plain cosine over its vectors.
+    """
+    table = VersionedTable(spark, root)
+    built_by = table.properties().get("embedder")
+    if built_by != embedder_id:
+        raise ValueError(f"index at {root} was built by {built_by!r}; queries embedded by {embedder_id!r} are refused")
+    index = table.read()
+    if embed is None:
+        return search_index(queries, index, text_col, k)
+    qv = write_new_table(
+        queries.select("request_id", embed(F.col(text_col)).alias("vec")), work_dir(spark, "query_vectors")
+    )
+    hits = topk_similar(qv, index.select("product_id", F.col("embedding").alias("vec")), k, metric="cosine")
+    return hits.join(index.select(*PRODUCT_COLUMNS), "product_id").select(*SEARCH_HIT_COLUMNS)
+
+
 def catalog_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """The product index of the catalog in ``data_dir`` and an upper bound on
     its row count (the catalog's row count, read from Parquet metadata)."""
