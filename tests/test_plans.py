@@ -44,3 +44,19 @@ def test_lookback_prunes_date_partitions_of_stored_silver(spark, tmp_path):
     text = recent._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in text and "2024-01-08" in text
     assert sorted(r.event_id for r in recent.collect()) == ["e_000001", "e_000002", "e_000004", "e_000005"]
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd_dir):
+    from tests.rows import normalized
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            gold = interest_jobs.gold_batch(spark, odd_dir).repartition(int(n))
+            hits = search_jobs.product_search_topk(spark, odd_dir)
+            results.append((normalized([tuple(r) for r in gold.collect()]), normalized([tuple(r) for r in hits.collect()])))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
