@@ -26,7 +26,7 @@ from stylestream.operators.context import (
 from stylestream.operators.interest import interest_totals, top_categories as top_category_rows
 from stylestream.plans.interest_jobs import DEFAULT_AS_OF, DEFAULT_LOOKBACK_HOURS, gold_batch, silver_batch
 from stylestream.session import work_dir
-from stylestream.sources.tables import write_new_table, read_input
+from stylestream.sources.tables import VersionedTable, read_input, write_new_table
 
 TOP_CATEGORIES = 5
 RECENT_EVENTS = 20
@@ -145,8 +145,12 @@ def vibe_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctx.select("request_id", expand_query("message", "categories", "activity").alias("query_text"))
 
 
-def customer_context_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serving context of every member, stored as a table replaced per refresh."""
+def customer_context_snapshot(spark: SparkSession, data_dir: str, snapshot_root: str | None = None) -> DataFrame:
+    """Serving context of every member, stored as a table replaced per refresh.
+
+    Each refresh commits a new version of the table under ``snapshot_root``
+    (a fresh folder by default), which live lookups then read.
+    """
     profiles = read_input(spark, data_dir, "customer_profiles")
     members = profiles.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     ctx = context_for_customers(spark, data_dir, members)
@@ -156,4 +160,5 @@ def customer_context_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("categories", F.array().cast(ctx.schema["categories"].dataType)).alias("categories"),
         F.coalesce("activity", F.array().cast(ctx.schema["activity"].dataType)).alias("activity"),
     )
-    return write_new_table(snap, work_dir(spark, "customer_context_snapshot"))
+    root = snapshot_root or work_dir(spark, "customer_context_snapshot")
+    return VersionedTable(spark, root).commit(snap)

@@ -17,7 +17,7 @@ from stylestream.operators.enrich import enrich_events, landed_events, lookback
 from stylestream.operators.interest import category_interest, score_events
 from stylestream.functions.events import parse_event_time
 from stylestream.session import work_dir
-from stylestream.sources.tables import write_new_table, read_input
+from stylestream.sources.tables import VersionedTable, read_input
 
 # End of the recent-browsing window used by the request jobs (the stored
 # clickstream covers January 2024).
@@ -37,10 +37,16 @@ def gold_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_interest(silver_batch(spark, data_dir))
 
 
+def refresh_gold(spark: SparkSession, data_dir: str, gold_root: str) -> DataFrame:
+    """Recompute gold from silver in batch and commit it as the gold table's
+    new version (the table under ``gold_root`` is replaced, not rewritten)."""
+    return VersionedTable(spark, gold_root).commit(gold_batch(spark, data_dir))
+
+
 def category_interest_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every enriched event by intent, rank each customer's categories,
     and replace the stored gold table with the result."""
-    return write_new_table(gold_batch(spark, data_dir), work_dir(spark, "gold_category_interest"))
+    return refresh_gold(spark, data_dir, work_dir(spark, "gold_category_interest"))
 
 
 def intent_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
