@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from stylestream.operators.vector_index import (
 )
 from stylestream.schemas import PRODUCT_COLUMNS, SEARCH_HIT_COLUMNS
 from stylestream.session import work_dir
-from stylestream.sources.tables import VersionedTable, write_new_table, read_input
+from stylestream.sources.tables import JsonLog, VersionedTable, read_input, write_new_table
 
 SEARCH_K = 10
 AS_OF_VERSION = 6
@@ -178,6 +180,62 @@ def search_stored_index(
     return hits.join(index.select(*PRODUCT_COLUMNS), "product_id").select(*SEARCH_HIT_COLUMNS)
 
 
+def build_ivf(spark: SparkSession, index_root: str, clusters: int | None = None) -> dict:
+    """Train and store the IVF structure of the index's current version.
+
+    Centroids and each product's cluster are stored beside the index and
+    recorded with the index version they belong to, so approximate searches
+    reuse them instead of training again.
+    """
+    import numpy as np
+
+    from stylestream.operators.knn import train_ivf
+
+    table = VersionedTable(spark, index_root)
+    version = table.current()["version"]
+    base = f"{index_root}/ivf-v{version:09d}-{uuid.uuid4().hex[:8]}"
+    items = table.read().select("product_id", F.col("embedding").alias("vec"))
+    centers, _ = train_ivf(items, "product_id", base, clusters)
+    rows = [(i, [float(x) for x in c]) for i, c in enumerate(np.asarray(centers))]
+    spark.createDataFrame(rows, "cluster int, center array<double>").write.parquet(f"{base}/centers")
+    record = {"index_version": version, "base": base}
+    JsonLog(spark, f"{index_root}/_ivf").append(record)
+    return record
+
+
+def search_stored_index_approx(
+    spark: SparkSession,
+    index_root: str,
+    queries: DataFrame,
+    text_col: str = "query_text",
+    k: int = SEARCH_K,
+    probes: int | None = None,
+) -> DataFrame:
+    """Approximate top-k products per query from the stored index and its IVF.
+
+    The IVF must belong to the index's current version; after a sync, call
+    ``build_ivf`` again.
+    """
+    import numpy as np
+
+    from stylestream.operators.knn import search_ivf
+
+    table = VersionedTable(spark, index_root)
+    if table.properties().get("embedder") != HASH_EMBEDDER_ID:
+        raise ValueError(f"index at {index_root} was not built by the hashed-token embedder")
+    record = JsonLog(spark, f"{index_root}/_ivf").latest()
+    if record is None or record["index_version"] != table.current()["version"]:
+        raise ValueError(f"the IVF of {index_root} is missing or older than the index; rebuild it")
+    # One row per centroid: at most 1024 rows of one vector each.
+    centers = np.stack([np.asarray(r.center) for r in spark.read.parquet(f"{record['base']}/centers").orderBy("cluster").collect()])
+    assigned = spark.read.parquet(f"{record['base']}/assigned")
+    qv = write_new_table(
+        queries.select("request_id", hashed_embedding(text_col).alias("vec")), work_dir(spark, "query_vectors")
+    )
+    hits = search_ivf(qv, assigned, centers, k, "request_id", "product_id", probes)
+    return hits.join(table.read().select(*PRODUCT_COLUMNS), "product_id").select(*SEARCH_HIT_COLUMNS)
+
+
 def catalog_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """The product index of the catalog in ``data_dir`` and an upper bound on
     its row count (the catalog's row count, read from Parquet metadata)."""
