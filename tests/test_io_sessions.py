@@ -95,3 +95,26 @@ def test_unique_names_with_a_hot_name(spark):
         for k, i in enumerate(ids):
             want[(i, name)] = name if k == 0 else (None if name is None else f"{name} #{k}")
     assert got == want
+
+
+def test_landing_file_names_round_trip(spark):
+    from pyspark.sql import types as T
+
+    from stylestream.schemas import CLICKSTREAM_EVENT_SCHEMA
+    from stylestream.session import work_dir
+    from stylestream.sources.files import export_landing_files, read_landing_files
+
+    # Made-up events in files with awkward names.
+    names = ["clickstream_events a b%20.csv", "clickstream_events_ü=1+x.csv", "legacy_clickstream_events.csv"]
+    rows = [
+        (f"e_{i}", "c_1", "s", "view", "p_1", "tops", "2024-01-01 00:00:00", 3, n, dt.datetime(2024, 1, 1 + i))
+        for i, n in enumerate(names)
+    ]
+    schema = T.StructType(
+        CLICKSTREAM_EVENT_SCHEMA.fields
+        + [T.StructField("file_name", T.StringType()), T.StructField("arrived_at", T.TimestampNTZType())]
+    )
+    landing = work_dir(spark, "landing")
+    export_landing_files(spark, spark.createDataFrame(rows, schema), landing)
+    assert sorted(r.file_name for r in read_landing_files(spark, landing, glob=None).collect()) == sorted(names)
+    assert sorted(r.file_name for r in read_landing_files(spark, landing).collect()) == sorted(names[:2])
