@@ -110,6 +110,24 @@ def recent_activity(silver: DataFrame, as_of, hours: int = 48, limit: int = 20)
     )
 
 
+def profile_for(profiles: DataFrame, customer_id: str) -> DataFrame:
+    """One member's profile (at most one row): a filter, pushed to the scan."""
+    return one_profile_per_customer(profiles.where(F.col("customer_id") == customer_id))
+
+
+def top_categories_for(gold: DataFrame, customer_id: str, top_n: int = 5) -> DataFrame:
+    """One customer's best ``top_n`` categories, in position order."""
+    from stylestream.operators.interest import top_categories
+
+    return top_categories(gold.where(F.col("customer_id") == customer_id), top_n).orderBy("position")
+
+
+def recent_activity_for(silver: DataFrame, customer_id: str, as_of, hours: int = 48, limit: int = 20) -> DataFrame:
+    """One customer's ``limit`` newest events in the look-back window."""
+    rows = recent_activity(silver.where(F.col("customer_id") == customer_id), as_of, hours, limit)
+    return rows.orderBy("position")
+
+
 def _packed(rows: DataFrame, fields: list[str], name: str) -> DataFrame:
     """Collect bounded per-customer rows into one array ordered by position."""
     item = F.struct(F.col("position").alias("_pos"), *[F.col(f) for f in fields])

@@ -147,3 +147,25 @@ def test_template_reply_laws(spark):
         else:
             assert r.profile.first_name in r.reply and r.profile.loyalty_tier in r.reply
             assert perks == (r.profile.loyalty_tier.lower() in ("gold", "platinum"))
+
+
+def test_single_customer_lookups_match_the_all_customer_rows(spark):
+    from stylestream.operators.context import profile_for, recent_activity_for, top_categories_for
+
+    s = silver(spark)
+    gold = category_interest(s)
+    assert [r.category for r in top_categories_for(gold, "c_00001").collect()] == ["denim", "tops", "swimwear", "footwear"]
+    assert [r.product_id for r in recent_activity_for(s, "c_00001", fixtures.AS_OF).collect()] == [
+        "p_09999", "p_00004", "p_00001", "p_00003"
+    ]
+    assert profile_for(fixtures.profiles(spark), "c_00003").first().first_name == "Bo"
+    assert profile_for(fixtures.profiles(spark), "c_99999").count() == 0
+
+
+def test_inferred_csv_types(spark, tmp_path):
+    from stylestream.sources.files import read_products_csv, write_csv
+
+    path = str(tmp_path / "products")
+    write_csv(fixtures.products(spark), path)
+    inferred = read_products_csv(spark, path, infer=True)
+    assert dict(inferred.dtypes)["price"] == "double" and inferred.count() == len(fixtures.PRODUCTS)
