@@ -213,8 +213,9 @@ SELECT description, CAST(CAST(('0x' || substr(md5(tok), 1, 8)) AS UBIGINT) % 256
 FROM t GROUP BY description, bucket
 """
 
-# Exact top-10 search by hashed-token cosine for each request's last message.
-PRODUCT_SEARCH_TOPK_SQL = f"""
+# Exact top-10 search by hashed-token cosine; {queries} is a query giving
+# (request_id, query_text).
+SEARCH_TOPK_TEMPLATE = f"""
 WITH v AS (SELECT product_id, {DESCRIPTION_EXPR} AS description, product_name, category, subcategory, brand, price,
                   count(*) OVER (PARTITION BY product_id) AS n_rows,
                   count(*) OVER (PARTITION BY product_id, product_name, category, subcategory, brand, price) AS n_same
@@ -224,7 +225,7 @@ idx AS (SELECT DISTINCT product_id, description, product_name, category, subcate
 ptok AS (SELECT product_id, CAST(('0x' || substr(md5(tok), 1, 8)) AS UBIGINT) % 256 AS bucket, count(*) AS c
          FROM (SELECT product_id, unnest(regexp_extract_all(lower(description), '[a-z0-9]+')) AS tok FROM idx) x
          GROUP BY ALL),
-q AS (SELECT request_id, coalesce(messages[len(messages)].content, '') AS query_text FROM chat_requests),
+q AS ({{queries}}),
 qtok AS (SELECT request_id, CAST(('0x' || substr(md5(tok), 1, 8)) AS UBIGINT) % 256 AS bucket, count(*) AS c
          FROM (SELECT request_id, unnest(regexp_extract_all(lower(query_text), '[a-z0-9]+')) AS tok FROM q) x
          GROUP BY ALL),
@@ -245,6 +246,11 @@ FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC,
 WHERE rank <= 10
 """
 
+# Exact top-10 search for each request's last message.
+PRODUCT_SEARCH_TOPK_SQL = SEARCH_TOPK_TEMPLATE.replace(
+    "{queries}", "SELECT request_id, coalesce(messages[len(messages)].content, '') AS query_text FROM chat_requests"
+)
+
 # Index work per change: insert, delete, or for an update re-embed when the
 # description changes, payload update when another column changes, else none.
 INDEX_CHANGE_PLAN_SQL = f"""
@@ -270,3 +276,29 @@ CATALOG_AS_OF_12_SQL = CATALOG_AS_OF_6_SQL.replace("commit_version <= 6", "commi
 SILVER_AFTER_CHANGES_SQL = SILVER_SQL.replace(
     "LEFT JOIN product_catalog p", f"LEFT JOIN ({CATALOG_AS_OF_12_SQL}) p"
 )
+
+# Each request's message expanded with its member's top three categories and
+# up to five distinct brands and styles of the ten newest recent events.
+VIBE_QUERY_SQL = f"""
+WITH r AS (
+  SELECT m.request_id, m.message, e.customer_id
+  FROM ({LAST_MESSAGE_SQL}) m JOIN ({EXTRACT_CUSTOMER_ID_SQL}) e USING (request_id)),
+cats AS (
+  SELECT customer_id, string_agg(category, ', ' ORDER BY position) AS interests
+  FROM ({TOP_CATEGORIES_SQL}) t WHERE position <= 3 AND category IS NOT NULL GROUP BY customer_id),
+act AS (SELECT * FROM ({RECENT_ACTIVITY_SQL}) a WHERE position <= 10),
+b AS (SELECT customer_id, brand, min(position) AS p FROM act WHERE brand IS NOT NULL AND brand <> '' GROUP BY ALL),
+bs AS (SELECT customer_id, string_agg(brand, ', ' ORDER BY p) AS brands
+       FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY p) AS n FROM b) x WHERE n <= 5
+       GROUP BY customer_id),
+st AS (SELECT customer_id, subcategory, min(position) AS p FROM act
+       WHERE subcategory IS NOT NULL AND subcategory <> '' GROUP BY ALL),
+ss AS (SELECT customer_id, string_agg(subcategory, ', ' ORDER BY p) AS styles
+       FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY p) AS n FROM st) x WHERE n <= 5
+       GROUP BY customer_id)
+SELECT r.request_id,
+       concat_ws('. ', r.message, 'Interests: ' || cats.interests, 'Brands: ' || bs.brands, 'Styles: ' || ss.styles) AS query_text
+FROM r LEFT JOIN cats USING (customer_id) LEFT JOIN bs USING (customer_id) LEFT JOIN ss USING (customer_id)
+"""
+
+PERSONALIZED_SEARCH_SQL = SEARCH_TOPK_TEMPLATE.replace("{queries}", VIBE_QUERY_SQL)

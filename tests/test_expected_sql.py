@@ -31,6 +31,8 @@ CASES = [
     (search_jobs.embed_text_hashing, sql.EMBED_TEXT_HASHING_SQL),
     (search_jobs.product_search_topk, sql.PRODUCT_SEARCH_TOPK_SQL),
     (search_jobs.index_change_plan, sql.INDEX_CHANGE_PLAN_SQL),
+    (context_jobs.vibe_query, sql.VIBE_QUERY_SQL),
+    (search_jobs.personalized_product_search, sql.PERSONALIZED_SEARCH_SQL),
 ]
 
 
