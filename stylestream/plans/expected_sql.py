@@ -302,3 +302,57 @@ FROM r LEFT JOIN cats USING (customer_id) LEFT JOIN bs USING (customer_id) LEFT
 """
 
 PERSONALIZED_SEARCH_SQL = SEARCH_TOPK_TEMPLATE.replace("{queries}", VIBE_QUERY_SQL)
+
+# The profile picked for a member listed more than once: the smallest row by
+# its other columns, NULL first.
+ONE_PROFILE_SQL = """
+SELECT * EXCLUDE (n) FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY email NULLS FIRST, first_name NULLS FIRST,
+    last_name NULLS FIRST, signup_date NULLS FIRST, loyalty_tier NULLS FIRST, total_purchases NULLS FIRST,
+    ltv NULLS FIRST, last_purchase_date NULLS FIRST) AS n
+  FROM customer_profiles) p WHERE n = 1
+"""
+
+REQUEST_IDS_SQL = f"""
+SELECT m.request_id, m.message, e.customer_id
+FROM ({LAST_MESSAGE_SQL}) m JOIN ({EXTRACT_CUSTOMER_ID_SQL}) e USING (request_id)
+"""
+
+# Five profile lines per request, or a fallback line.
+PROFILE_BLOCK_SQL = f"""
+SELECT r.request_id,
+  CASE WHEN p.customer_id IS NULL THEN 'No profile found.' ELSE
+    'Name: ' || coalesce(p.first_name, 'None') || ' ' || coalesce(p.last_name, 'None') || chr(10) ||
+    'Loyalty tier: ' || coalesce(p.loyalty_tier, 'None') || chr(10) ||
+    'Total purchases: ' || coalesce(CAST(p.total_purchases AS VARCHAR), 'None') || chr(10) ||
+    'Lifetime value: $' || coalesce(CAST(p.ltv AS VARCHAR), 'None') || chr(10) ||
+    'Last purchase: ' || coalesce(CAST(p.last_purchase_date AS VARCHAR), 'None') END AS block
+FROM ({REQUEST_IDS_SQL}) r LEFT JOIN ({ONE_PROFILE_SQL}) p USING (customer_id)
+"""
+
+# One line per top category, score to one decimal.
+INTEREST_BLOCK_SQL = f"""
+WITH lines AS (
+  SELECT customer_id, string_agg('- ' || coalesce(category, 'None') || ': score ' ||
+    coalesce(format('{{:.1f}}', interest_score), 'None') || ' (' || event_count || ' events)', chr(10) ORDER BY position) AS block
+  FROM ({TOP_CATEGORIES_SQL}) t GROUP BY customer_id)
+SELECT r.request_id, coalesce(l.block, 'No category data.') AS block
+FROM ({REQUEST_IDS_SQL}) r LEFT JOIN lines l USING (customer_id)
+"""
+
+# One line per recent event, the newest ten.
+ACTIVITY_BLOCK_SQL = f"""
+WITH lines AS (
+  SELECT customer_id, string_agg('- ' || coalesce(event_type, 'None') || ' ' || coalesce(product_name, 'None') ||
+    ' (' || coalesce(brand, 'None') || ', $' || coalesce(CAST(price AS VARCHAR), 'None') || ')', chr(10) ORDER BY position) AS block
+  FROM ({RECENT_ACTIVITY_SQL}) a WHERE position <= 10 GROUP BY customer_id)
+SELECT r.request_id, coalesce(l.block, 'No recent activity.') AS block
+FROM ({REQUEST_IDS_SQL}) r LEFT JOIN lines l USING (customer_id)
+"""
+
+TOP_INTEREST_LIST_SQL = f"""
+WITH cats AS (
+  SELECT customer_id, string_agg(category, ', ' ORDER BY position) AS interests
+  FROM ({TOP_CATEGORIES_SQL}) t WHERE position <= 3 AND category IS NOT NULL GROUP BY customer_id)
+SELECT r.request_id, cats.interests FROM ({REQUEST_IDS_SQL}) r LEFT JOIN cats USING (customer_id)
+"""

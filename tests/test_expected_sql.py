@@ -2,7 +2,7 @@
 
 import pytest
 
-from stylestream.plans import context_jobs, interest_jobs, io_jobs, quality_jobs, search_jobs
+from stylestream.plans import assistant_jobs, context_jobs, interest_jobs, io_jobs, quality_jobs, search_jobs
 from stylestream.plans import expected_sql as sql
 from tests.rows import assert_same
 
@@ -33,6 +33,10 @@ CASES = [
     (search_jobs.index_change_plan, sql.INDEX_CHANGE_PLAN_SQL),
     (context_jobs.vibe_query, sql.VIBE_QUERY_SQL),
     (search_jobs.personalized_product_search, sql.PERSONALIZED_SEARCH_SQL),
+    (assistant_jobs.profile_block, sql.PROFILE_BLOCK_SQL),
+    (assistant_jobs.interest_block, sql.INTEREST_BLOCK_SQL),
+    (assistant_jobs.activity_block, sql.ACTIVITY_BLOCK_SQL),
+    (context_jobs.top_interest_list, sql.TOP_INTEREST_LIST_SQL),
 ]
 
 
