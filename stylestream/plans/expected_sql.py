@@ -356,3 +356,35 @@ WITH cats AS (
   FROM ({TOP_CATEGORIES_SQL}) t WHERE position <= 3 AND category IS NOT NULL GROUP BY customer_id)
 SELECT r.request_id, cats.interests FROM ({REQUEST_IDS_SQL}) r LEFT JOIN cats USING (customer_id)
 """
+
+# One line per retrieved product, in rank order, with a four-decimal score.
+PRODUCT_BLOCK_SQL = f"""
+WITH lines AS (
+  SELECT request_id, string_agg('- ' || coalesce(product_name, 'None') || ' by ' || coalesce(brand, 'None') ||
+    ' — $' || coalesce(CAST(price AS VARCHAR), 'None') || ' (' || coalesce(category, 'None') || '/' ||
+    coalesce(subcategory, 'None') || ', match: ' || format('{{:.4f}}', score) || ')', chr(10) ORDER BY rank) AS block
+  FROM ({PERSONALIZED_SEARCH_SQL}) h GROUP BY request_id)
+SELECT c.request_id, coalesce(l.block, 'No matching products found.') AS block
+FROM chat_requests c LEFT JOIN lines l USING (request_id)
+"""
+
+# Distinct recent brands and styles (first five, newest first) per request.
+RECENT_FACETS_SQL = f"""
+WITH act AS (SELECT * FROM ({RECENT_ACTIVITY_SQL}) a WHERE position <= 10),
+b AS (SELECT customer_id, brand, min(position) AS p FROM act WHERE brand IS NOT NULL AND brand <> '' GROUP BY ALL),
+bl AS (SELECT customer_id, list(brand ORDER BY p) AS brands
+       FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY p) AS n FROM b) x WHERE n <= 5 GROUP BY ALL),
+st AS (SELECT customer_id, subcategory, min(position) AS p FROM act
+       WHERE subcategory IS NOT NULL AND subcategory <> '' GROUP BY ALL),
+sl AS (SELECT customer_id, list(subcategory ORDER BY p) AS styles
+       FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY p) AS n FROM st) x WHERE n <= 5 GROUP BY ALL)
+SELECT r.request_id, coalesce(bl.brands, []) AS brands, coalesce(sl.styles, []) AS styles
+FROM ({REQUEST_IDS_SQL}) r LEFT JOIN bl USING (customer_id) LEFT JOIN sl USING (customer_id)
+"""
+
+# The named member's profile for every request with a known id.
+PROFILE_LOOKUP_SQL = f"""
+SELECT r.request_id, p.customer_id, p.email, p.first_name, p.last_name, p.signup_date, p.loyalty_tier,
+       p.total_purchases, p.ltv, p.last_purchase_date
+FROM ({REQUEST_IDS_SQL}) r JOIN ({ONE_PROFILE_SQL}) p USING (customer_id)
+"""

@@ -37,6 +37,9 @@ CASES = [
     (assistant_jobs.interest_block, sql.INTEREST_BLOCK_SQL),
     (assistant_jobs.activity_block, sql.ACTIVITY_BLOCK_SQL),
     (context_jobs.top_interest_list, sql.TOP_INTEREST_LIST_SQL),
+    (assistant_jobs.product_block, sql.PRODUCT_BLOCK_SQL),
+    (context_jobs.recent_facets, sql.RECENT_FACETS_SQL),
+    (context_jobs.profile_lookup, sql.PROFILE_LOOKUP_SQL),
 ]
 
 
