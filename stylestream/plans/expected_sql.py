@@ -388,3 +388,34 @@ SELECT r.request_id, p.customer_id, p.email, p.first_name, p.last_name, p.signup
        p.total_purchases, p.ltv, p.last_purchase_date
 FROM ({REQUEST_IDS_SQL}) r JOIN ({ONE_PROFILE_SQL}) p USING (customer_id)
 """
+
+# Per-customer context parts, as structs and position-ordered lists.
+CONTEXT_PARTS_SQL = f"""
+WITH prof AS (
+  SELECT customer_id, struct_pack(first_name := first_name, last_name := last_name, signup_date := signup_date,
+    loyalty_tier := loyalty_tier, total_purchases := total_purchases, ltv := ltv,
+    last_purchase_date := last_purchase_date) AS profile
+  FROM ({ONE_PROFILE_SQL}) p),
+cats AS (
+  SELECT customer_id, list(struct_pack(category := category, interest_score := interest_score,
+    event_count := event_count, last_interaction := last_interaction) ORDER BY position) AS categories
+  FROM ({TOP_CATEGORIES_SQL}) t GROUP BY customer_id),
+acts AS (
+  SELECT customer_id, list(struct_pack(event_type := event_type, product_id := product_id,
+    product_name := product_name, category := category, subcategory := subcategory, brand := brand,
+    price := price, event_timestamp := event_timestamp) ORDER BY position) AS activity
+  FROM ({RECENT_ACTIVITY_SQL}) a GROUP BY customer_id)
+SELECT coalesce(prof.customer_id, cats.customer_id, acts.customer_id) AS customer_id, profile, categories, activity
+FROM prof FULL JOIN cats USING (customer_id) FULL JOIN acts USING (customer_id)
+"""
+
+REQUEST_CONTEXT_SQL = f"""
+SELECT r.request_id, r.customer_id, c.profile, coalesce(c.categories, []) AS categories,
+       coalesce(c.activity, []) AS activity
+FROM ({REQUEST_IDS_SQL}) r LEFT JOIN ({CONTEXT_PARTS_SQL}) c USING (customer_id)
+"""
+
+CUSTOMER_CONTEXT_SNAPSHOT_SQL = f"""
+SELECT m.customer_id, c.profile, coalesce(c.categories, []) AS categories, coalesce(c.activity, []) AS activity
+FROM (SELECT DISTINCT customer_id FROM customer_profiles) m LEFT JOIN ({CONTEXT_PARTS_SQL}) c USING (customer_id)
+"""

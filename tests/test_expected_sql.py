@@ -40,6 +40,8 @@ CASES = [
     (assistant_jobs.product_block, sql.PRODUCT_BLOCK_SQL),
     (context_jobs.recent_facets, sql.RECENT_FACETS_SQL),
     (context_jobs.profile_lookup, sql.PROFILE_LOOKUP_SQL),
+    (context_jobs.request_context, sql.REQUEST_CONTEXT_SQL),
+    (context_jobs.customer_context_snapshot, sql.CUSTOMER_CONTEXT_SNAPSHOT_SQL),
 ]
 
 
