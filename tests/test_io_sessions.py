@@ -118,3 +118,22 @@ def test_landing_file_names_round_trip(spark):
     export_landing_files(spark, spark.createDataFrame(rows, schema), landing)
     assert sorted(r.file_name for r in read_landing_files(spark, landing, glob=None).collect()) == sorted(names)
     assert sorted(r.file_name for r in read_landing_files(spark, landing).collect()) == sorted(names[:2])
+
+
+def test_product_and_profile_loads_replace_and_round_trip(spark, odd_dir, tmp_path):
+    from stylestream.plans.io_jobs import load_products, load_profiles
+    from stylestream.sources.files import write_csv
+
+    products = read_input(spark, odd_dir, "product_catalog")
+    profiles = read_input(spark, odd_dir, "customer_profiles")
+    write_csv(products, str(tmp_path / "products"))
+    write_csv(profiles, str(tmp_path / "profiles"))
+    root = str(tmp_path / "bronze_products")
+    load_products(spark, str(tmp_path / "products"), root)
+    again = load_products(spark, str(tmp_path / "products"), root)
+    assert same_rows(again, products)
+    schema_name = "retail_test_" + tmp_path.name.replace("-", "_")
+    first, n1 = load_profiles(spark, str(tmp_path / "profiles"), schema_name, str(tmp_path / "warehouse"))
+    second, n2 = load_profiles(spark, str(tmp_path / "profiles"), schema_name, str(tmp_path / "warehouse"))
+    assert n1 == n2 == profiles.count()
+    assert same_rows(second, profiles)
