@@ -137,3 +137,19 @@ def test_product_and_profile_loads_replace_and_round_trip(spark, odd_dir, tmp_pa
     second, n2 = load_profiles(spark, str(tmp_path / "profiles"), schema_name, str(tmp_path / "warehouse"))
     assert n1 == n2 == profiles.count()
     assert same_rows(second, profiles)
+
+
+def test_jsonl_writes_null_fields_explicitly(spark, tmp_path):
+    import json
+
+    from stylestream.sources.files import write_jsonl
+
+    # Made-up event with missing values.
+    df = spark.createDataFrame([("e_1", None, "zoë ✨", None)], "event_id string, customer_id string, category string, duration_seconds int")
+    path = str(tmp_path / "events")
+    write_jsonl(df, path)
+    lines = [line for f in sorted(os.listdir(path)) if f.endswith(".json") for line in open(os.path.join(path, f), encoding="utf-8")]
+    assert len(lines) == 1
+    record = json.loads(lines[0])
+    assert record == {"event_id": "e_1", "customer_id": None, "category": "zoë ✨", "duration_seconds": None}
+    assert '"customer_id":null' in lines[0].replace(" ", "")
