@@ -153,3 +153,17 @@ def test_jsonl_writes_null_fields_explicitly(spark, tmp_path):
     record = json.loads(lines[0])
     assert record == {"event_id": "e_1", "customer_id": None, "category": "zoë ✨", "duration_seconds": None}
     assert '"customer_id":null' in lines[0].replace(" ", "")
+
+
+def test_landing_files_carry_their_arrival_time(spark, sf0001):
+    from stylestream.session import work_dir
+    from stylestream.sources.files import export_landing_files
+
+    clicks = read_input(spark, sf0001, "clickstream")
+    landing = work_dir(spark, "landing")
+    files = {r.file_name: r.arrived_at for r in export_landing_files(spark, clicks, landing).collect()}
+    folder = landing.replace("file:", "")
+    on_disk = {name: os.stat(os.path.join(folder, name)).st_mtime for name in os.listdir(folder) if not name.startswith(".")}
+    assert set(on_disk) == set(files)
+    for name, arrived in files.items():
+        assert abs(on_disk[name] - arrived.replace(tzinfo=dt.timezone.utc).timestamp()) < 1
