@@ -136,3 +136,17 @@ def test_last_turn_ignores_unnumbered_turns(spark):
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     got = {r.conv_id: (r.role, r.text) for r in last_turns(df).collect()}
     assert got == {1: ("assistant", "hi there"), 2: ("user", ""), 3: (None, "")}
+
+
+def test_number_rendering_matches_python_on_random_values(spark):
+    import random
+
+    rng = random.Random(11)
+    values = [rng.uniform(0.001, 9_999_999.0) for _ in range(3000)]
+    values += [round(rng.uniform(0, 5000), 2) for _ in range(3000)]
+    values += [rng.randint(0, 100000) / 100 for _ in range(2000)]
+    got = one_col(spark, values, py_float, "double")
+    mismatches = [(v, g) for v, g in zip(values, got) if g != repr(v)]
+    assert not mismatches, mismatches[:5]
+    ones = one_col(spark, values, lambda c: fixed_decimals(c, 1), "double")
+    assert [o for o, v in zip(ones, values) if o != f"{v:.1f}"] == []
