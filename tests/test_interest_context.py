@@ -169,3 +169,23 @@ def test_inferred_csv_types(spark, tmp_path):
     write_csv(fixtures.products(spark), path)
     inferred = read_products_csv(spark, path, infer=True)
     assert dict(inferred.dtypes)["price"] == "double" and inferred.count() == len(fixtures.PRODUCTS)
+
+
+def test_model_replies_record_errors_and_pass_options(spark):
+    from stylestream.operators.assistant import generate_replies
+
+    def flaky_model():
+        # A made-up chat model for the test: fails on one request.
+        def chat(messages, options):
+            text = messages[-1]["content"]
+            if "fail" in text:
+                raise RuntimeError("model unavailable")
+            return f"{text} t={options['temperature']} m={options['max_tokens']} x={options.get('top_p')}"
+
+        return chat
+
+    rows = [(1, [("system", "s"), ("user", "hello")]), (2, [("user", "please fail")]), (3, None)]
+    prompts = spark.createDataFrame(rows, "request_id long, messages array<struct<role:string,content:string>>")
+    got = {r.request_id: r for r in generate_replies(prompts.where("messages is not null"), flaky_model, {"top_p": 0.9}).collect()}
+    assert got[1].reply == "hello t=0.7 m=1024 x=0.9" and got[1].error is None
+    assert got[2].reply is None and "model unavailable" in got[2].error
