@@ -44,3 +44,18 @@ def test_prompt_has_two_messages_and_four_sections(spark, sf001):
         assert user.content == messages[p.request_id]
         heads = [system.content.find(h) for h in ("CUSTOMER PROFILE:\n", "TOP CATEGORY INTERESTS:\n", "RECENT BROWSING (last 48h):\n", "MATCHING PRODUCTS:\n")]
         assert all(x > 0 for x in heads) and heads == sorted(heads)
+
+
+def test_recommendations_with_a_caller_model(spark, sf0001):
+    def echo_model():
+        # A made-up chat model for the test: repeats the user's message length.
+        def chat(messages, options):
+            return f"{messages[0]['role']}:{len(messages[-1]['content'])}"
+
+        return chat
+
+    recs = assistant_jobs.recommend_frame(spark, sf0001, model_factory=echo_model).collect()
+    requests = read_input(spark, sf0001, "chat_requests")
+    assert len(recs) == requests.count() == len({r.request_id for r in recs})
+    assert all(r.error is None and r.reply.startswith("system:") for r in recs)
+    assert all(len(r.product_ids) == 10 for r in recs)
