@@ -150,3 +150,15 @@ def test_number_rendering_matches_python_on_random_values(spark):
     assert not mismatches, mismatches[:5]
     ones = one_col(spark, values, lambda c: fixed_decimals(c, 1), "double")
     assert [o for o, v in zip(ones, values) if o != f"{v:.1f}"] == []
+
+
+def test_hashed_counts_rules(spark):
+    from stylestream.functions.embedding import count_vector, hashed_counts, token_bucket
+
+    texts = ["Blue DENIM blue", "blue denim BLUE", "!!! ééé —", "café au lait", None, ""]
+    got = one_col(spark, texts, hashed_counts)
+    assert got[0] == got[1]
+    assert sum(got[2]) == 0 and sum(got[4]) == 0 and sum(got[5]) == 0
+    assert got[0][token_bucket("blue")] >= 2 and sum(got[0]) == 3
+    # Accented letters split tokens: "café" gives the token "caf".
+    assert got[3] == list(count_vector("caf au lait"))
