@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stylestream.llm import byte_bpe
+from stylestream.llm import byte_bpe, language_id, mixing
 from stylestream.sources.tables import read_input
 
 
@@ -21,3 +21,13 @@ def vocabulary_file(folder: str | None = None) -> str:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count, and digests of ids and of the text decoded from them, for every document."""
     return byte_bpe.token_digests(read_input(spark, data_dir, "documents"), vocabulary_file())
+
+
+def held_out_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the documents not held out."""
+    return language_id.predict_held_out(read_input(spark, data_dir, "documents"))
+
+
+def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the standard source mix takes of every document."""
+    return mixing.taken_words(read_input(spark, data_dir, "documents"))
