@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stylestream.llm import byte_bpe, language_id, mixing
+from stylestream.llm import byte_bpe, language_id, mixing, personal_data
 from stylestream.sources.tables import read_input
 
 
@@ -31,3 +31,8 @@ def held_out_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the standard source mix takes of every document."""
     return mixing.taken_words(read_input(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    return personal_data.span_digests(read_input(spark, data_dir, "documents"))
