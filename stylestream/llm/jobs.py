@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stylestream.llm import byte_bpe, language_id, mixing, personal_data
+from stylestream.llm import byte_bpe, language_id, mixing, personal_data, shingle_join
 from stylestream.sources.tables import read_input
 
 
@@ -36,3 +36,8 @@ def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return personal_data.span_digests(read_input(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose word 3-gram sets are at least 90% equal."""
+    return shingle_join.similar_documents(read_input(spark, data_dir, "documents"))

@@ -80,7 +80,7 @@ def ngrams(words: Words, n: int) -> Words:
     count = max(0, len(words.hashes) - n + 1)
     out = np.zeros(count, np.uint64)
     for k in range(n):
-        out = mix(out + words.hashes[k : k + count]) if k else words.hashes[:count].copy()
+        out = mix(out * _MULTIPLIER + words.hashes[k : k + count]) if k else words.hashes[:count].copy()
     lengths = np.maximum(np.diff(words.first) - n + 1, 0)
     first = np.append(0, np.cumsum(lengths))
     index = np.arange(first[-1]) + np.repeat(words.first[:-1] - first[:-1], lengths)
