@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stylestream.llm import byte_bpe, language_id, mixing, personal_data, shingle_join
+from stylestream.llm import byte_bpe, language_id, mixing, personal_data, shingle_join, vector_links
 from stylestream.sources.tables import read_input
 
 
@@ -41,3 +41,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose word 3-gram sets are at least 90% equal."""
     return shingle_join.similar_documents(read_input(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.95."""
+    return vector_links.similar_vectors(read_input(spark, data_dir, "embeddings"))
