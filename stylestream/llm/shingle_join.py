@@ -59,8 +59,12 @@ class Parts:
     them can have differences, and one more; a set that can also join one of the
     level below takes part there too. Where a part is empty in both sets, it says
     nothing; such sets are dealt out again within those that lack the same part.
+    Sets with MANY parts needn't: differences fall on the same parts so often
+    that about a third of the parts stay equal, and few are empty.
     """
 
+    MANY = 40
+
     def __init__(self, percent: int):
         self.percent = percent
         widest = [100 // (100 - percent)]  # below this size only equal sets join
@@ -92,8 +96,8 @@ class Parts:
             name = mix(np.repeat(salt, parts) + (np.arange(total) - base[of]).astype(np.uint64))
             full = np.bincount(at, minlength=total) > 0
             found.append((text[of[full]], mix(_sums(dealt, at, total) ^ name)[full]))
-            lacking = of[~full]
-            text, level, salt = text[lacking], level[lacking], name[~full]
+            again = ~full & (parts[of] < self.MANY)
+            text, level, salt = text[of[again]], level[of[again]], name[again]
         return tuple(map(np.concatenate, zip(*found)))
 
 
