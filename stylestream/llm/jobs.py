@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stylestream.llm import byte_bpe, language_id, mixing, personal_data, shingle_join, vector_links
+from stylestream.llm import byte_bpe, language_id, language_model, mixing, personal_data, shingle_join, vector_links
 from stylestream.sources.tables import read_input
 
 
@@ -46,3 +46,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of at least 0.95."""
     return vector_links.similar_vectors(read_input(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a model of the documents not held out."""
+    return language_model.score_held_out(read_input(spark, data_dir, "documents"))
