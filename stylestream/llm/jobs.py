@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stylestream.llm import byte_bpe, language_id, language_model, mixing, personal_data, shingle_join, vector_links
+from stylestream.llm import byte_bpe, importance_sample, language_id, language_model, mixing, personal_data, shingle_join, vector_links
 from stylestream.sources.tables import read_input
 
 
@@ -51,3 +51,8 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a model of the documents not held out."""
     return language_model.score_held_out(read_input(spark, data_dir, "documents"))
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents an importance sample towards the labelled good ones takes."""
+    return importance_sample.select_quality(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "labels"))

@@ -19,9 +19,10 @@ SLICE_BYTES = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BYTE_VALUE = np.random.default_rng(20240101).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE_VALUE[_SPACE] = 0
-_BYTE_VALUE[0x41:0x5B] = _BYTE_VALUE[0x61:0x7B]
+#: Each byte's part in a hash; in a word's hash, white space has none and A to Z are as a to z.
+_ANY_BYTE = np.random.default_rng(20240101).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_WORD_BYTE = np.where(_SPACE, np.uint64(0), _ANY_BYTE)
+_WORD_BYTE[0x41:0x5B] = _WORD_BYTE[0x61:0x7B]
 
 
 class Words(NamedTuple):
@@ -51,28 +52,38 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def hashed_words(column: pa.Array) -> Words:
-    """Hash every word of every text of the column."""
-    data, offsets = utf8_bytes(column)
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where in the bytes of texts a word begins."""
     inside = ~_SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     texts = offsets[:-1][offsets[:-1] < offsets[1:]]
     begins[texts] = inside[texts]
-    starts = np.flatnonzero(begins)
-    hashes = np.empty(len(starts), np.uint64)
-    if not len(starts):
-        return Words(hashes, np.zeros(len(offsets), np.int64))
-    ends = np.append(starts[1:], len(data))
-    powers = np.cumprod(np.full(int((ends - starts).max()), _MULTIPLIER))
+    return np.flatnonzero(begins)
+
+
+def hash_stretches(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, values: np.ndarray = _ANY_BYTE) -> np.ndarray:
+    """A hash of each stretch of bytes. Stretches are in order and don't overlap; values gives each byte's part in a hash."""
+    hashes = np.empty(len(begins), np.uint64)
+    powers = np.cumprod(np.full(int((ends - begins).max()) if len(begins) else 0, _MULTIPLIER))
     low = 0
-    while low < len(starts):
-        high = max(low + 1, int(np.searchsorted(starts, starts[low] + SLICE_BYTES)))
-        a, b = starts[low], ends[high - 1]
-        place = np.arange(a, b) - np.repeat(starts[low:high], ends[low:high] - starts[low:high])
-        hashes[low:high] = np.add.reduceat(_BYTE_VALUE[data[a:b]] * powers[place], starts[low:high] - a)
+    while low < len(begins):
+        high = max(low + 1, int(np.searchsorted(begins, begins[low] + SLICE_BYTES)))
+        lengths = ends[low:high] - begins[low:high]
+        first = np.cumsum(lengths) - lengths
+        place = np.arange(lengths.sum()) - np.repeat(first, lengths)
+        whole = lengths.sum() == ends[high - 1] - begins[low]
+        part = data[begins[low] : ends[high - 1]] if whole else data[place + np.repeat(begins[low:high], lengths)]
+        hashes[low:high] = np.add.reduceat(values[part] * powers[place], first)
         low = high
-    return Words(mix(hashes), np.searchsorted(starts, offsets))
+    return mix(hashes)
+
+
+def hashed_words(column: pa.Array) -> Words:
+    """Hash every word of every text of the column."""
+    data, offsets = utf8_bytes(column)
+    starts = word_starts(data, offsets)
+    return Words(hash_stretches(data, starts, np.append(starts[1:], len(data))[: len(starts)], _WORD_BYTE), np.searchsorted(starts, offsets))
 
 
 def ngrams(words: Words, n: int) -> Words:
