@@ -59,15 +59,16 @@ class Parts:
     them can have differences, and one more; a set that can also join one of the
     level below takes part there too. Where a part is empty in both sets, it says
     nothing; such sets are dealt out again within those that lack the same part.
-    Sets with MANY parts needn't: differences fall on the same parts so often
-    that about a third of the parts stay equal, and few are empty.
+    With many parts that is done once or not at all: differences fall on the same
+    parts so often that about a third of the parts stay equal, and few are empty.
     """
 
-    MANY = 40
+    #: Sets with fewer parts are dealt out again: the first time, and after that.
+    AGAIN = (24, 12)
 
     def __init__(self, percent: int):
         self.percent = percent
-        widest = [100 // (100 - percent)]  # below this size only equal sets join
+        widest = [-(-percent // (100 - percent))]  # below this size only equal sets join
         while widest[-1] < 1 << 40:
             widest.append(widest[-1] * 3 // 2 + 1)
         self.bounds = np.array(widest)
@@ -96,7 +97,7 @@ class Parts:
             name = mix(np.repeat(salt, parts) + (np.arange(total) - base[of]).astype(np.uint64))
             full = np.bincount(at, minlength=total) > 0
             found.append((text[of[full]], mix(_sums(dealt, at, total) ^ name)[full]))
-            again = ~full & (parts[of] < self.MANY)
+            again = ~full & (parts[of] < self.AGAIN[len(found) > 2])
             text, level, salt = text[of[again]], level[of[again]], name[again]
         return tuple(map(np.concatenate, zip(*found)))
 
@@ -211,12 +212,12 @@ def _verified(docs: DataFrame, members: DataFrame, n: int, percent: int) -> Data
     members = members.withColumn("block", F.floor((F.sum("n_shingles").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - 1) / GROUP_WORDS).cast("int"))
     last = F.max("block").over(Window.partitionBy("component"))
     pairs = F.expr("if(last = 0, array(struct(0 as i, 0 as j)), transform(filter(sequence(0, last), x -> x != block), x -> struct(least(x, block) as i, greatest(x, block) as j)))")
-    dealt = members.withColumn("last", last).select("key", "set", "component", F.explode(pairs).alias("pair"))
+    dealt = members.withColumn("last", last).select("key", "component", F.explode(pairs).alias("pair"))
 
     def run(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         sets = shingle_sets(group["text"].combine_chunks(), n)
-        number = group["set"].to_numpy()
+        number = group["key"].to_numpy()
         first = linked_sets(np.split(sets.hashes, sets.first[1:-1]), percent)
         return pa.table({"a": number, "b": number[first]})
 
@@ -238,10 +239,9 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     candidates = connected_components(met).withColumnRenamed("node", "set")
     one = read.where("set is not null").groupBy("set").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"))
     links = _verified(docs, one.join(candidates, "set").checkpoint(), n, percent)
-    joined = read.drop("parts").join(connected_components(links).withColumnRenamed("node", "set"), "set", "left")
-    joined = joined.withColumn("component", F.coalesce("component", "set"))
-    smallest = joined.where("component is not null").groupBy("component").agg(F.min("key").alias("component_id"))
-    return joined.join(smallest, "component", "left").select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
+    found = one.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left")
+    found = found.select("set", F.coalesce("component", "key").alias("component_id"))
+    return read.join(found, "set", "left").select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
 
 
 def drop_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:

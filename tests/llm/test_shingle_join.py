@@ -13,17 +13,17 @@ def shingles(text: str | None, n: int = 3) -> frozenset:
     return frozenset(tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))) if words else frozenset()
 
 
-def expected(texts: dict) -> dict:
+def expected(texts: dict, n: int = 3, percent: int = 90) -> dict:
     """Compare all pairs."""
-    sets = {k: shingles(t) for k, t in texts.items()}
+    sets = {k: shingles(t, n) for k, t in texts.items()}
     root = {k: k for k in texts}
     find = lambda k: k if root[k] == k else find(root[k])
     keys = sorted(sets, key=lambda k: len(sets[k]))
     for i, a in enumerate(keys):
         for b in keys[i + 1 :]:
-            if 10 * len(sets[a]) < 9 * len(sets[b]):
+            if 100 * len(sets[a]) < percent * len(sets[b]):
                 break
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 x, y = sorted((find(a), find(b)))
                 root[y] = x
     return {k: (len(sets[k]), find(k)) for k in texts}
@@ -41,6 +41,9 @@ def edited_texts() -> dict:
                 for _ in range(max(1, round(size * pick.uniform(0, 0.03)))):
                     words[pick.randrange(len(words))] = f"w{pick.randint(0, 400)}"
                 del words[pick.randrange(len(words))]
+    for size in range(3, 60):
+        start = " ".join(f"s{size}-{i}" for i in range(size))
+        texts |= {len(texts): start, len(texts) + 1: f"{start} more"}
     return texts
 
 
@@ -51,6 +54,12 @@ def test_components_equal_comparing_all_pairs(spark, sf0001, odd_dir):
         assert found == expected({r.doc_id: r.text for r in docs.select("doc_id", "text").collect()})
 
 
+def test_other_lengths_and_thresholds(spark):
+    docs = spark.createDataFrame(list(edited_texts().items()), "doc_id long, text string")
+    found = shingle_join.similar_documents(docs, n=5, percent=80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected(edited_texts(), 5, 80)
+
+
 def test_split_groups_give_the_same_components(spark, monkeypatch):
     docs = spark.createDataFrame(list(edited_texts().items()), "doc_id long, text string").where("doc_id > 300")
     whole = sorted(shingle_join.similar_documents(docs).collect())
