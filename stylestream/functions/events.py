@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 # Landing files that are real clickstream inputs (case-sensitive glob).
 LANDING_GLOB = "clickstream_events*.csv"
 # The same glob as an anchored regular expression over a bare file name.
-LANDING_NAME_REGEX = r"(?s)^clickstream_events.*\.csv$"
+LANDING_NAME_REGEX = r"(?s)^clickstream_events.*\.csv\z"
 
 # Layout of a readable event time: date, space, time, optional fraction of up
 # to six digits.  Anything else (other layouts, junk, empty text) is unreadable.
-EVENT_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+EVENT_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # Intent weights per event type, in sixtieths of a point so that sums of
 # scores are exact integers (a view scores 60 plus its seconds on page).
