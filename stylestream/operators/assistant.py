@@ -22,15 +22,14 @@ from stylestream.schemas import CHAT_MESSAGE_TYPE
 
 # Instructions of the system message.  The four context blocks follow them.
 SYSTEM_INSTRUCTIONS = (
-    "You are a personal style assistant for the members of a fashion shop's loyalty program.\n"
+    "Someone is asking our shop for style advice. The sections at the end hold all that is known about them and "
+    "every product you may suggest; anything not listed there is out of stock.\n"
     "\n"
-    "Recommend 3 to 5 products taken only from the MATCHING PRODUCTS list below. For each one:\n"
-    "1. Give the exact product name and its price.\n"
-    "2. Explain why it suits this customer, using their profile, interests and recent browsing.\n"
-    "3. Address the customer by first name and mention their loyalty tier.\n"
+    "Answer with three, four or five of the listed products. Each gets its price and one reason that fits what "
+    "this person likes or has just looked at.\n"
     "\n"
-    "If the customer is a gold or platinum member, mention their member perks or early access.\n"
-    "Be warm and concise. Never recommend a product that is not in the MATCHING PRODUCTS list."
+    "Use their first name and say which loyalty tier they are in. Gold and platinum come with perks: bring one up "
+    "when the tier is either of these, and leave perks out otherwise."
 )
 
 PROFILE_HEADER = "CUSTOMER PROFILE:"

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from stylestream.functions.text import product_description
 from stylestream.schemas import PRODUCT_COLUMNS
+from stylestream.session import work_dir
+from stylestream.sources.tables import write_new_table
 
 IMAGE_TYPES = ("insert", "update_postimage")
 
@@ -44,7 +46,8 @@ def disambiguate_names(products: DataFrame, partitions: int | None = None) -> Da
     name spreads over consecutive partitions.  Each partition numbers its own
     rows per name, a per-(partition, name) count table -- at most one row per
     partition and name -- gives every partition the number of rows of the
-    same name in earlier partitions, and the two are added.
+    same name in earlier partitions, and the two are added.  The partitioned
+    pairs are stored first: both sides must see the same partitions.
     """
     spark = products.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -54,6 +57,7 @@ def disambiguate_names(products: DataFrame, partitions: int | None = None) -> Da
         .repartitionByRange(n, F.col("product_name").asc_nulls_first(), F.col("product_id").asc_nulls_first())
         .withColumn("_part", F.spark_partition_id())
     )
+    pairs = write_new_table(pairs, work_dir(spark, "product_names"))
     local_w = Window.partitionBy("_part", "product_name").orderBy(F.col("product_id").asc_nulls_first())
     numbered = pairs.withColumn("_local", F.row_number().over(local_w) - 1)
     counts = pairs.groupBy("_part", "product_name").agg(F.count(F.lit(1)).alias("_n"))

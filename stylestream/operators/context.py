@@ -10,6 +10,8 @@ request side then joins them on the customer key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,29 +139,34 @@ def _packed(rows: DataFrame, fields: list[str], name: str) -> DataFrame:
 
 
 def customer_context(
-    profiles: DataFrame,
-    top_categories: DataFrame,
-    activity: DataFrame,
+    profiles: DataFrame | None = None,
+    top_categories: DataFrame | None = None,
+    activity: DataFrame | None = None,
     customers: DataFrame | None = None,
 ) -> DataFrame:
     """One row per customer: profile struct, categories and activity arrays.
 
-    ``customers`` restricts the result to these ids (a semi-join applied
-    before the reductions); by default every customer with any part.
+    A part that is not given has no column.  ``customers`` restricts the
+    result to these ids (a semi-join applied before the reductions); by
+    default every customer with any part.
     """
-    prof = one_profile_per_customer(profiles)
+    given = [
+        None if profiles is None else one_profile_per_customer(profiles),
+        top_categories,
+        activity,
+    ]
     if customers is not None:
         keys = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-        prof = prof.join(keys, "customer_id", "left_semi")
-        top_categories = top_categories.join(keys, "customer_id", "left_semi")
-        activity = activity.join(keys, "customer_id", "left_semi")
-    prof = prof.select(
-        "customer_id",
-        F.struct(*[F.col(f) for f in PROFILE_SERVING_FIELDS]).alias("profile"),
-    )
-    cats = _packed(top_categories, CATEGORY_FIELDS, "categories")
-    acts = _packed(activity, ACTIVITY_FIELDS, "activity")
-    return prof.join(cats, "customer_id", "full_outer").join(acts, "customer_id", "full_outer")
+        given = [None if part is None else part.join(keys, "customer_id", "left_semi") for part in given]
+    prof, cats, acts = given
+    parts = []
+    if prof is not None:
+        parts.append(prof.select("customer_id", F.struct(*PROFILE_SERVING_FIELDS).alias("profile")))
+    if cats is not None:
+        parts.append(_packed(cats, CATEGORY_FIELDS, "categories"))
+    if acts is not None:
+        parts.append(_packed(acts, ACTIVITY_FIELDS, "activity"))
+    return reduce(lambda a, b: a.join(b, "customer_id", "full_outer"), parts)
 
 
 def _empty_array_of(col: str, sample: DataFrame) -> F.Column:
@@ -177,9 +184,8 @@ def attach_context(request_ids: DataFrame, context: DataFrame) -> DataFrame:
     return joined.select(
         "request_id",
         "customer_id",
-        "profile",
-        _empty_array_of("categories", context).alias("categories"),
-        _empty_array_of("activity", context).alias("activity"),
+        *(["profile"] if "profile" in context.columns else []),
+        *[_empty_array_of(c, context).alias(c) for c in ("categories", "activity") if c in context.columns],
         *[c for c in request_ids.columns if c not in ("request_id", "customer_id")],
     )
 

@@ -39,15 +39,3 @@ def model_embedder(model_factory: Callable[[], EmbeddingModel]) -> Callable[[Col
 def embed_texts(df: DataFrame, text_col: str, model_factory: Callable[[], EmbeddingModel], out_col: str = "embedding") -> DataFrame:
     """Add ``out_col`` with the model's vector of ``text_col``."""
     return df.withColumn(out_col, model_embedder(model_factory)(F.col(text_col)))
-
-
-def search_embedded(queries: DataFrame, items: DataFrame, k: int = 10, query_id: str = "request_id", item_id: str = "product_id") -> DataFrame:
-    """Exact cosine top-k between model-embedded queries and items."""
-    return topk_similar(
-        queries.select(query_id, F.col("embedding").alias("vec")),
-        items.select(item_id, F.col("embedding").alias("vec")),
-        k,
-        query_id,
-        item_id,
-        metric="cosine",
-    )

@@ -108,12 +108,15 @@ def number_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, s
     gap_us = F.lit(gap_seconds * 1_000_000).cast("long")
     us = epoch_micros("event_timestamp")
     rows = events.withColumn("_us", us).withColumn("_slice", F.floor(F.col("_us") / F.lit(slice_seconds * 1_000_000)))
-    w_in = Window.partitionBy("customer_id", "_slice").orderBy("_us", "event_id")
-    prev = F.lag("_us").over(w_in)
-    rows = rows.withColumn("_start", F.when(prev.isNotNull() & (F.col("_us") - prev > gap_us), 1).otherwise(0))
-    rows = rows.withColumn(
-        "_local", F.sum("_start").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
+    if slice_seconds > gap_seconds:
+        w_in = Window.partitionBy("customer_id", "_slice").orderBy("_us", "event_id")
+        prev = F.lag("_us").over(w_in)
+        rows = rows.withColumn("_start", F.when(prev.isNotNull() & (F.col("_us") - prev > gap_us), 1).otherwise(0))
+        rows = rows.withColumn(
+            "_local", F.sum("_start").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        )
+    else:  # no gap fits into a slice
+        rows = rows.withColumns({"_start": F.lit(0), "_local": F.lit(0)})
     summary = rows.groupBy("customer_id", "_slice").agg(
         F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.sum("_start").alias("_inside")
     )

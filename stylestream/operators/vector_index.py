@@ -75,13 +75,11 @@ def sync_index(index: DataFrame, decided: DataFrame, embed=None) -> DataFrame:
         F.col("norm").alias("_old_norm"),
     )
     joined = described.join(old, "product_id", "left")
-    reuse = F.col("_old_sha").isNotNull() & (F.col("_old_sha") == F.col("description_sha256"))
-    fresh_emb = (embed or hashed_embedding)(F.col("description"))
-    emb = F.when(reuse, F.col("_old_emb")).otherwise(fresh_emb)
-    updated = joined.withColumn("embedding", emb).withColumn(
-        "norm", F.when(reuse, F.col("_old_norm")).otherwise(vector_norm("embedding"))
-    )
-    return kept.select(*INDEX_COLUMNS).unionByName(updated.select(*INDEX_COLUMNS))
+    reuse = F.coalesce(F.col("_old_sha") == F.col("description_sha256"), F.lit(False))
+    same_text = joined.where(reuse).withColumns({"embedding": F.col("_old_emb"), "norm": F.col("_old_norm")})
+    # Filtered before embedding: a model called inside a condition would see every row.
+    new_text = embed_rows(joined.where(~reuse), embed)
+    return kept.select(*INDEX_COLUMNS).unionByName(same_text.select(*INDEX_COLUMNS)).unionByName(new_text)
 
 
 def decided_for_version(changes: DataFrame, version: int) -> DataFrame:

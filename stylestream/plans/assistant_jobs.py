@@ -21,7 +21,7 @@ from stylestream.operators.assistant import (
     template_reply,
 )
 from stylestream.operators.context import vibe_query as expand_query
-from stylestream.plans.context_jobs import request_context_frame
+from stylestream.plans.context_jobs import ContextSource, request_context_frame
 from stylestream.plans.search_jobs import SEARCH_K, catalog_index, search_index
 from stylestream.schemas import RECOMMENDATION_COLUMNS
 from stylestream.session import work_dir
@@ -44,14 +44,16 @@ def assistant_frame(
     index: DataFrame | None = None,
     k: int = SEARCH_K,
     context: DataFrame | None = None,
+    source: ContextSource | None = None,
 ) -> DataFrame:
     """Per request: message, member id, context, expanded query and hits.
 
     The context is stored once (it feeds both the search and the prompt), so
     the plan does not recompute the clickstream reductions twice.  A
-    precomputed per-customer ``context`` table may be passed in.
+    precomputed per-customer ``context`` table, or the ``source`` to compute
+    it from, may be passed in.
     """
-    ctx = request_context_frame(spark, data_dir, requests, context).withColumn(
+    ctx = request_context_frame(spark, data_dir, requests, context, source).withColumn(
         "query_text", expand_query("message", "categories", "activity")
     )
     ctx = write_new_table(ctx, work_dir(spark, "request_context"))
@@ -65,19 +67,19 @@ def assistant_frame(
 
 def profile_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's profile as the five-line prompt block."""
-    ctx = request_context_frame(spark, data_dir)
+    ctx = request_context_frame(spark, data_dir, parts=("profile",))
     return ctx.select("request_id", render_profile("profile").alias("block"))
 
 
 def interest_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's top categories, one prompt line each."""
-    ctx = request_context_frame(spark, data_dir)
+    ctx = request_context_frame(spark, data_dir, parts=("categories",))
     return ctx.select("request_id", render_interests("categories").alias("block"))
 
 
 def activity_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's recent browsing, one prompt line per event (at most 10)."""
-    ctx = request_context_frame(spark, data_dir)
+    ctx = request_context_frame(spark, data_dir, parts=("activity",))
     return ctx.select("request_id", render_activity("activity").alias("block"))
 
 
@@ -107,9 +109,10 @@ def recommend_frame(
     options: dict | None = None,
     index: DataFrame | None = None,
     context: DataFrame | None = None,
+    source: ContextSource | None = None,
 ) -> DataFrame:
     """Recommendation rows (not stored) for a table of requests."""
-    frame = assistant_frame(spark, data_dir, requests, index, context=context)
+    frame = assistant_frame(spark, data_dir, requests, index, context=context, source=source)
     base = frame.select(
         "request_id",
         "customer_id",
@@ -135,7 +138,10 @@ def recommend_frame(
     return base.join(replies, "request_id", "left").select(*RECOMMENDATION_COLUMNS)
 
 
-def recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One recommendation reply per chat request, stored once by request."""
-    out = recommend_frame(spark, data_dir)
+def recommend_batch(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """One recommendation reply per chat request, stored once, so each reply of a paid model is paid once.
+
+    ``options`` are those of ``recommend_frame``, such as a model.
+    """
+    out = recommend_frame(spark, data_dir, **options)
     return write_new_table(out.select(*RECOMMENDATION_COLUMNS), work_dir(spark, "recommendations"))

@@ -236,13 +236,15 @@ dots AS (SELECT qtok.request_id, ptok.product_id, sum(qtok.c * ptok.c) AS dot
 scored AS (
   SELECT q.request_id, idx.product_id, idx.product_name, idx.category, idx.subcategory, idx.brand, idx.price,
          CASE WHEN coalesce(qn.n, 0) = 0 OR coalesce(pn.n, 0) = 0 THEN 0.0
-              ELSE coalesce(dots.dot, 0) / sqrt(CAST(qn.n * pn.n AS DOUBLE)) END AS score
+              ELSE coalesce(dots.dot, 0) / sqrt(CAST(qn.n * pn.n AS DOUBLE)) END AS score,
+         CASE WHEN coalesce(pn.n, 0) = 0 THEN 0.0
+              ELSE CAST(coalesce(dots.dot, 0) * coalesce(dots.dot, 0) AS DOUBLE) / CAST(pn.n AS DOUBLE) END AS strength
   FROM q CROSS JOIN idx
   LEFT JOIN qn ON qn.request_id = q.request_id
   LEFT JOIN pn ON pn.product_id = idx.product_id
   LEFT JOIN dots ON dots.request_id = q.request_id AND dots.product_id = idx.product_id)
 SELECT request_id, CAST(rank AS INTEGER) AS rank, product_id, product_name, category, subcategory, brand, price, score
-FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, product_id) AS rank FROM scored) r
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY strength DESC, product_id) AS rank FROM scored) r
 WHERE rank <= 10
 """
 

@@ -69,7 +69,3 @@ def lookback_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_enrich_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows in batch form, for inspection and tests."""
     return silver_batch(spark, data_dir)
-
-
-def _null_safe_count(col: str):
-    return F.count(F.col(col))

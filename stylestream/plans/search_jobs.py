@@ -226,7 +226,7 @@ def search_stored_index_approx(
     record = JsonLog(spark, f"{index_root}/_ivf").latest()
     if record is None or record["index_version"] != table.current()["version"]:
         raise ValueError(f"the IVF of {index_root} is missing or older than the index; rebuild it")
-    # One row per centroid: at most 1024 rows of one vector each.
+    # One row per centroid: about the square root of the number of products.
     centers = np.stack([np.asarray(r.center) for r in spark.read.parquet(f"{record['base']}/centers").orderBy("cluster").collect()])
     assigned = spark.read.parquet(f"{record['base']}/assigned")
     qv = write_new_table(

@@ -16,7 +16,7 @@ from stylestream.schemas import EVENT_COLUMNS
 from stylestream.session import work_dir
 from stylestream.sources.files import export_landing_files, stream_landing_files
 from stylestream.sources.tables import write_new_table, read_input
-from stylestream.streaming.event_streams import dedup_stream, read_running_interest, running_interest
+from stylestream.streaming.event_streams import dedup_stream, read_first_copies, read_running_interest, running_interest
 from stylestream.streaming.interest_refresh import InterestPipeline
 from stylestream.streaming.serving_streams import answer_requests_stream, sync_index_stream
 from tests.rows import normalized
@@ -79,11 +79,13 @@ def test_stream_dedup_keeps_one_copy_per_id(spark, tables):
     dedup_stream(spark, stream_landing_files(spark, landing, max_files_per_trigger=50), f"{root}/t", f"{root}/c")
     export_landing_files(spark, clicks.where(F.col("arrived_at") >= timestamp_literal(dt.datetime(2024, 1, 15))), landing)
     dedup_stream(spark, stream_landing_files(spark, landing, max_files_per_trigger=50), f"{root}/t", f"{root}/c")
-    got = spark.read.parquet(f"{root}/t")
+    got = read_first_copies(spark, f"{root}/t")
     batch = first_copies(landed_events(clicks, keep_file=True)).select(*EVENT_COLUMNS)
     assert got.count() == got.select("event_id").distinct().count() == batch.count()
-    variants = landed_events(clicks).distinct().groupBy("event_id").count().where("count = 1").select("event_id")
-    assert rows(got.join(variants, "event_id", "left_semi")) == rows(batch.join(variants, "event_id", "left_semi"))
+    landed = landed_events(clicks, keep_file=True)
+    earliest = landed.groupBy("event_id").agg(F.min("arrived_at").alias("arrived_at"))
+    candidates = set(rows(landed.join(earliest, ["event_id", "arrived_at"]).select(*EVENT_COLUMNS)))
+    assert set(rows(got)) <= candidates
 
 
 def test_running_interest_equals_batch_totals(spark, tables):
@@ -118,9 +120,9 @@ def test_request_stream_equals_batch(spark, tables, sf0001):
     index = write_new_table(build_index(tables["products"])[0], work_dir(spark, "index"))
     stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 2).parquet(feed)
 
-    from stylestream.plans.context_jobs import serving_context
+    from stylestream.plans.context_jobs import raw_source, serving_context
 
-    context = serving_context(spark, sf0001)
+    context = serving_context(raw_source(spark, sf0001))
 
     def answer(batch):
         return assistant_jobs.recommend_frame(spark, sf0001, requests=batch, index=index, context=context)
