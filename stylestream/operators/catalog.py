@@ -74,6 +74,37 @@ def disambiguate_names(products: DataFrame, partitions: int | None = None) -> Da
     )
 
 
+def table_changes(old: DataFrame, new: DataFrame, key: str = "product_id") -> DataFrame:
+    """What turns ``old`` into ``new``: their columns and ``change_type``.
+
+    Rows equal in all columns cancel one for one.  If a key has exactly one
+    row left on either side, these are the update_preimage and the
+    update_postimage; otherwise old rows are deletes and new rows inserts.
+    """
+    columns = old.columns
+    both = old.withColumn("_n", F.lit(-1)).unionByName(new.withColumn("_n", F.lit(1)))
+    left = both.groupBy(*columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+    per_key = left.groupBy(F.col(key).alias("_key")).agg(
+        F.sum(F.greatest("_n", F.lit(0))).alias("_added"), F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("_removed")
+    )
+    update = (F.col("_added") == 1) & (F.col("_removed") == 1)
+    kind = (
+        F.when(update & (F.col("_n") < 0), "update_preimage")
+        .when(update, "update_postimage")
+        .when(F.col("_n") < 0, "delete")
+        .otherwise("insert")
+    )
+    rows = left.join(per_key, F.col(key).eqNullSafe(F.col("_key"))).withColumn("change_type", kind)
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.abs("_n")))).select(*columns, "change_type")
+
+
+def deciding_changes(changes: DataFrame) -> DataFrame:
+    """One change per product out of ``table_changes``: its new row if it has one, else its delete."""
+    image = F.struct(F.col("change_type").isin(*IMAGE_TYPES).alias("_new"), *PRODUCT_COLUMNS[1:], "change_type")
+    best = changes.where(F.col("change_type") != "update_preimage").groupBy("product_id").agg(F.max(image).alias("_b"))
+    return best.select("product_id", "_b.*").drop("_new")
+
+
 def latest_changes(changes: DataFrame, version: int | None = None, from_version: int | None = None) -> DataFrame:
     """Per product, the deciding change at or before ``version``.
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from stylestream.operators.enrich import enrich_events, landed_events, lookback
 from stylestream.operators.interest import category_interest, score_events
-from stylestream.functions.events import parse_event_time
+from stylestream.functions.events import intent_sixtieths, parse_event_time, sixtieths_to_score
+from stylestream.operators.quality import first_copies
 from stylestream.session import work_dir
 from stylestream.sources.tables import VersionedTable, read_input
 
@@ -69,3 +70,29 @@ def lookback_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_enrich_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows in batch form, for inspection and tests."""
     return silver_batch(spark, data_dir)
+
+
+def tier_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week: customers, interest and cart customers by loyalty tier and category, with all subtotals.
+
+    ``level`` 0 is per tier and category, 1 per tier, 2 per category, 3 the
+    whole week.  Every event id counts once; customers without one clear tier
+    are ``none``.
+    """
+    clicks, profiles = (read_input(spark, data_dir, t) for t in ("clickstream", "customer_profiles"))
+    tiers = profiles.groupBy("customer_id").agg(F.collect_set(F.lower("loyalty_tier")).alias("tiers"))
+    tiers = tiers.where(F.size("tiers") == 1).select("customer_id", F.col("tiers")[0].alias("tier"))
+    events = first_copies(landed_events(clicks, keep_file=True)).where("customer_id != ''")
+    events = events.withColumn("time", parse_event_time("timestamp")).where("time is not null")
+    per_customer = events.groupBy(
+        F.trunc(F.to_date("time"), "week").alias("week"), "customer_id", F.lower("category").alias("category")
+    ).agg(F.sum(intent_sixtieths()).alias("sixtieths"), F.max(F.col("event_type") == "add_to_cart").alias("cart"))
+    rows = per_customer.join(tiers, "customer_id", "left").withColumn("tier", F.coalesce("tier", F.lit("none")))
+    week, tier, category = F.col("week"), F.col("tier"), F.col("category")
+    report = rows.groupingSets([[week, tier, category], [week, tier], [week, category], [week]], week, tier, category).agg(
+        F.grouping_id().cast("int").alias("level"),
+        F.count_distinct("customer_id").alias("customers"),
+        sixtieths_to_score(F.sum("sixtieths")).alias("interest_score"),
+        F.count_distinct(F.when(F.col("cart"), F.col("customer_id"))).alias("cart_customers"),
+    )
+    return report.select("week", "level", "tier", "category", "customers", "interest_score", "cart_customers")

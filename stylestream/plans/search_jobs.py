@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from stylestream.operators.catalog import (
     disambiguate_names,
     index_change_plan as plan_changes,
     key_conflicts,
+    table_changes,
 )
 from stylestream.operators.knn import topk_similar
 from stylestream.operators.vector_index import (
@@ -32,14 +34,30 @@ AS_OF_VERSION = 6
 
 
 def product_catalog_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every catalog row and store the described catalog.
+    """Describe every catalog row and store the described catalog."""
+    return store_described_catalog(spark, work_dir(spark, "gold_product_catalog"), read_input(spark, data_dir, "product_catalog"))
 
-    The table is versioned; each version is kept so changes between
-    refreshes can be read back (change tracking).
+
+def store_described_catalog(spark: SparkSession, root: str, products: DataFrame) -> DataFrame:
+    """Replace the described catalog under ``root``.
+
+    Earlier versions are kept, so ``described_changes`` can tell what changed.
     """
-    described = describe_catalog(read_input(spark, data_dir, "product_catalog"))
-    table = VersionedTable(spark, work_dir(spark, "gold_product_catalog"))
-    return table.commit(described, {"change_tracking": "true"})
+    return VersionedTable(spark, root).commit(describe_catalog(products))
+
+
+def described_changes(spark: SparkSession, root: str, first: int, last: int) -> DataFrame:
+    """Changes of the described catalog stored under ``root``, version by version after ``first`` up to ``last``.
+
+    Columns of the catalog, ``change_type`` and ``commit_version``; the search
+    index follows by ``sync_index`` with each version's ``deciding_changes``.
+    """
+    table = VersionedTable(spark, root)
+    changes = [
+        table_changes(table.read_version(v - 1), table.read_version(v)).withColumn("commit_version", F.lit(v).cast("long"))
+        for v in range(first + 1, last + 1)
+    ]
+    return reduce(DataFrame.unionByName, changes)
 
 
 def embed_text_hashing(spark: SparkSession, data_dir: str) -> DataFrame:

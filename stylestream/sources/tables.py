@@ -147,6 +147,13 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(state["path"])
 
+    def read_version(self, version: int) -> DataFrame:
+        """The table as it was committed as ``version``, the first being 0."""
+        text = read_text_file(self.spark, f"{self.root}/_versions/{version:09d}.json")
+        if text is None:
+            raise FileNotFoundError(f"no version {version} under {self.root}")
+        return self.spark.read.parquet(json.loads(text)["path"])
+
     def properties(self) -> dict:
         state = self.current() or {}
         return dict(state.get("properties", {}))
