@@ -190,7 +190,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in pieces(whole, text, 32 << 20):
+            for batch in pieces(whole, text, 8 << 20):
                 yield pa.RecordBatch.from_arrays([*batch.columns, *_predicted(batch.column(text), model, languages)], names)
 
     return kept.mapInArrow(run, schema)
