@@ -30,7 +30,7 @@ from stylestream.llm.words import pieces, utf8_bytes
 #: Unicode white space outside ASCII.
 WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 #: Text encoded at a time; distinct stretches are shared within it.
-ENCODE_BYTES = 24 << 20
+ENCODE_BYTES = 8 << 20
 DECODE_BYTES = 8 << 20
 
 _SPACE = np.zeros(256, bool)
