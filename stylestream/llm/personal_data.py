@@ -101,11 +101,9 @@ def trusted_patterns(marked: DataFrame, rounds: int = 3, support: float = 3.0, c
     known = edges.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score")).distinct()
     scores = known
     for _ in range(rounds):
-        patterns = (
-            edges.drop("kind").join(scores, "value").groupBy("before", "kind")
-            .agg(F.sum("score").alias("good"), (F.sum("score") / F.first("n")).alias("confidence"))
-            .where(F.col("good") >= support).checkpoint()
-        )
+        seen = edges.drop("kind").join(scores, "value").groupBy("before", "kind")
+        rated = seen.agg(F.sum("score").alias("good"), (F.sum("score") / F.first("n")).alias("confidence"))
+        patterns = rated.where(F.col("good") >= support).checkpoint()
         doubt = F.exp(F.sum(F.log(F.lit(1.0) - F.least("confidence", F.lit(0.99)))))
         guessed = edges.drop("kind").join(patterns, "before").groupBy("value", "kind").agg((1 - doubt).alias("score"))
         scores = known.unionByName(guessed.join(known.select("value"), "value", "left_anti"))
