@@ -42,11 +42,9 @@ def test_changes_turn_one_version_into_the_next(spark):
     old = row("a", 1.0, 2) + row("b", 1.0) + row("c", 1.0) + row("d", 1.0, 2) + row(None, 1.0)
     new = row("a", 1.0) + row("b", 2.0) + row("d", 2.0) + row("e", None) + row(None, 2.0)
     found = table_changes(*(spark.createDataFrame(x, PRODUCT_SCHEMA) for x in (old, new))).collect()
-    kinds = sorted((str(r.product_id), r.change_type) for r in found)
-    assert kinds == [
-        ("None", "update_postimage"), ("None", "update_preimage"), ("a", "delete"), ("b", "update_postimage"), ("b", "update_preimage"),
-        ("c", "delete"), ("d", "delete"), ("d", "delete"), ("d", "insert"), ("e", "insert"),
-    ]
+    kinds = Counter((r.product_id, r.change_type) for r in found)
+    updated = {(key, f"update_{side}image"): 1 for key in (None, "b") for side in ("pre", "post")}
+    assert kinds == {**updated, ("a", "delete"): 1, ("c", "delete"): 1, ("d", "delete"): 2, ("d", "insert"): 1, ("e", "insert"): 1}
     after = Counter(old)
     for r in found:
         after[tuple(r)[:6]] += 1 if r.change_type in ("insert", "update_postimage") else -1
