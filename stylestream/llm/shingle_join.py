@@ -7,6 +7,9 @@ common its n-grams are in the group, so near copies share long paths. Walking
 the tree with one set counts each shared path once and leaves a subtree as soon
 as the n-grams that remain on either side can't reach the threshold. Members
 that are already linked through others are not compared again.
+
+Documents that only have a common passage in common share parts too. So before
+the tree, a group falls apart into sets that share any of their rarest n-grams.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from stylestream.session import checkpoint_root
 
 #: Words of a candidate group that one task takes at most; larger groups are split in blocks, and blocks meet in pairs.
 GROUP_WORDS = 4_000_000
+#: Documents with candidates that are sent to all executors to pick out their texts, at most; about 50 bytes each.
+SENT_MEMBERS = 1_000_000
 
 
 def shingle_sets(column: pa.Array, n: int = 3) -> Words:
@@ -76,15 +81,19 @@ class Parts:
         both = largest + largest * 100 // percent
         self.parts = both - 2 * -(-percent * both // (100 + percent)) + 1
 
-    def keys(self, sets: Words) -> tuple[np.ndarray, np.ndarray]:
-        """(text, key) of all parts of all texts."""
-        sizes = np.diff(sets.first)
+    def levels(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(text, level) for the one or two levels in which each text takes part."""
         level = np.searchsorted(self.bounds, sizes, side="right") - 1
         text = np.flatnonzero(level >= 0)
         lower = text[(level[text] > 0) & (sizes[text] * self.percent <= (self.bounds[level[text]] - 1) * 100)]
-        text, level = np.concatenate([text, lower]), np.concatenate([level[text], level[lower] - 1])
+        return np.concatenate([text, lower]), np.concatenate([level[text], level[lower] - 1])
+
+    def keys(self, sets: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, level, key) of all parts of all texts."""
+        sizes = np.diff(sets.first)
+        text, level = self.levels(sizes)
         salt = mix(level.astype(np.uint64) + np.uint64(1))
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
         while len(text):
             parts = self.parts[level]
             base = np.cumsum(parts) - parts
@@ -96,7 +105,7 @@ class Parts:
             of = np.repeat(np.arange(len(text)), parts)
             name = mix(np.repeat(salt, parts) + (np.arange(total) - base[of]).astype(np.uint64))
             full = np.bincount(at, minlength=total) > 0
-            found.append((text[of[full]], mix(_sums(dealt, at, total) ^ name)[full]))
+            found.append((text[of[full]], level[of[full]], mix(_sums(dealt, at, total) ^ name)[full]))
             again = ~full & (parts[of] < self.AGAIN[len(found) > 2])
             text, level, salt = text[of[again]], level[of[again]], name[again]
         return tuple(map(np.concatenate, zip(*found)))
@@ -137,8 +146,45 @@ def _tree(sets: list[np.ndarray]) -> Node:
     return top
 
 
+def _sharing_rare(values: np.ndarray, sizes: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """A number for each set, equal for those that may be linked.
+
+    values: numbers of all sets' n-grams in a row; counts: how many sets have
+    each. Linked sets have so much in common that the rarest n-grams of both, one
+    more than either may lack in the other, can't all differ.
+    """
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((values, counts[values], of))
+    place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rare = place <= (sizes + (-percent * sizes) // 100)[of]
+    values, of = values[order][rare], of[rare]
+    number = np.arange(len(sizes))
+    while True:
+        least = np.full(len(counts), len(sizes))
+        np.minimum.at(least, values, number[of])
+        new = number.copy()
+        np.minimum.at(new, of, least[values])
+        new = new[new]
+        if (new == number).all():
+            return number
+        number = new
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[int]:
     """For each of the different sets, the first of those it is linked with, directly or through others."""
+    _, which, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = _sharing_rare(which, np.array([len(x) for x in sets]), counts, percent)
+    order = np.argsort(number, kind="stable")
+    first = list(range(len(sets)))
+    for group in np.split(order, np.flatnonzero(np.diff(number[order])) + 1):
+        if len(group) > 1:
+            for i, j in zip(group, _walked([sets[i] for i in group], percent)):
+                first[i] = int(group[j])
+    return first
+
+
+def _walked(sets: list[np.ndarray], percent: int) -> list[int]:
+    """As linked_sets, by walking one tree of all sets with each."""
     values, which, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(values), np.int64)
     rank[np.argsort(-counts, kind="stable")] = np.arange(len(values))
@@ -184,26 +230,51 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[int]:
     return [back[i] for i in range(len(sets))]
 
 
-def _read(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: its number of n-grams, a number for its set (null if empty), and its parts' keys."""
+def _numbered(sets: Words) -> np.ndarray:
+    """A number for each set, depending on all its n-grams."""
+    sizes = np.diff(sets.first)
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    return mix(_sums(mix(sets.hashes), of, len(sizes)) + sizes.astype(np.uint64)).view(np.int64)
+
+
+def _at_level(numbers: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """A number for a set within a level: groups of candidates stay within one, or they would chain all sizes together."""
+    return mix(numbers.view(np.uint64) ^ mix(levels.astype(np.uint64) + np.uint64(1))).view(np.int64)
+
+
+def _sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Per document its number of n-grams, a number for its set, null if it is empty, and for the set at each of its levels."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = Parts(percent)
         for batch in batches:
             for piece in pieces(batch, "text"):
                 sets = shingle_sets(piece.column("text"), n)
-                sizes = np.diff(sets.first)
-                of = np.repeat(np.arange(len(piece)), sizes)
-                number = mix(_sums(mix(sets.hashes), of, len(piece)) + sizes.astype(np.uint64)).view(np.int64)
-                text, keys = parts.keys(sets)
+                sizes, numbers = np.diff(sets.first), _numbered(sets)
+                text, level = parts.levels(sizes)
                 order = np.argsort(text, kind="stable")
                 offsets = np.searchsorted(text[order], np.arange(len(piece) + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column("key"), pa.array(sizes), pa.array(number, mask=sizes == 0), pa.ListArray.from_arrays(offsets, keys[order].view(np.int64))],
-                    ["key", "n_shingles", "set", "parts"],
-                )
+                entries = pa.ListArray.from_arrays(offsets, _at_level(numbers[text], level)[order])
+                yield pa.RecordBatch.from_arrays([piece.column("key"), pa.array(sizes), pa.array(numbers, mask=sizes == 0), entries], ["key", "n_shingles", "set", "entries"])
+
+    return docs.mapInArrow(run, "key long, n_shingles long, set long, entries array<long>")
+
+
+def _parts(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """(part, entry): the parts of each document's set at each level.
+
+    Read from the texts again rather than stored with the sets: they take as much space as the texts.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = Parts(percent)
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                sets = shingle_sets(piece.column("text"), n)
+                text, level, keys = parts.keys(sets)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(_at_level(_numbered(sets)[text], level))], ["part", "entry"])
 
-    return docs.mapInArrow(run, "key long, n_shingles long, set long, parts array<long>")
+    return docs.select("text").mapInArrow(run, "part long, entry long")
 
 
 def _verified(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
@@ -221,6 +292,8 @@ def _verified(docs: DataFrame, members: DataFrame, n: int, percent: int) -> Data
         first = linked_sets(np.split(sets.hashes, sets.first[1:-1]), percent)
         return pa.table({"a": number, "b": number[first]})
 
+    if dealt.count() <= SENT_MEMBERS:  # else both sides are shuffled, with all texts
+        dealt = F.broadcast(dealt)
     return docs.join(dealt, "key").groupBy("component", "pair").applyInArrow(run, "a long, b long").where("a != b")
 
 
@@ -233,15 +306,17 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    read = _read(docs, n, percent).checkpoint()
-    least = F.min("set").over(Window.partitionBy("part"))
-    met = read.select(F.explode("parts").alias("part"), "set").select(F.col("set").alias("a"), least.alias("b")).where("a != b")
-    candidates = connected_components(met).withColumnRenamed("node", "set")
-    one = read.where("set is not null").groupBy("set").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"))
-    links = _verified(docs, one.join(candidates, "set").checkpoint(), n, percent)
+    read = _sets(docs, n, percent).checkpoint()
+    least = F.min("entry").over(Window.partitionBy("part"))
+    met = _parts(docs, n, percent).select(F.col("entry").alias("a"), least.alias("b")).where("a != b")
+    candidates = connected_components(met).withColumnRenamed("node", "entry")
+    of_set = [F.first(c).alias(c) for c in ("n_shingles", "entries")]
+    one = read.where("set is not null").groupBy("set").agg(F.min("key").alias("key"), *of_set)
+    members = one.select("key", "set", "n_shingles", F.explode("entries").alias("entry")).join(candidates, "entry")
+    links = _verified(docs, members.checkpoint(), n, percent)
     found = one.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left")
     found = found.select("set", F.coalesce("component", "key").alias("component_id"))
-    return read.join(found, "set", "left").select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
+    return read.drop("entries").join(found, "set", "left").select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
 
 
 def drop_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
