@@ -319,7 +319,27 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     return read.drop("entries").join(found, "set", "left").select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
 
 
+def _sent(rows: DataFrame) -> DataFrame:
+    """Rows to join with all texts: sent to all executors, or if there are too many, both sides are shuffled."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= SENT_MEMBERS else rows
+
+
 def drop_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest key, with all its columns."""
-    kept = similar_documents(docs, text, key, **options).where(F.col(key) == F.col("component_id")).select(key)
-    return docs.join(kept, key, "left_semi").select(docs.columns)
+    """Keep one row of each group of near copies, the one with the smallest key, with all its columns.
+
+    Keys may be null, which counts as largest, or repeat: rows are told apart by
+    a hash of key and text, which is the same each time they are read. Of rows
+    that have both in common any one stays. Rows without words all stay.
+    """
+    rows = docs.withColumn("__row", F.xxhash64(key, text))
+    found = similar_documents(rows, text, "__row", **options).where("n_shingles > 0").select("__row", "component_id").distinct()
+    keys = rows.groupBy("__row").agg(F.first(key).alias("__key"), F.count("*").alias("copies"))
+    groups = found.join(keys, "__row").checkpoint()
+    order = F.struct(F.col("__key").isNull().alias("none"), "__key", "__row", "copies")
+    kept = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first.__row", "first.copies").checkpoint()
+    repeated = kept.where("copies > 1").select("__row")
+    others = groups.select("__row").join(kept, "__row", "left_anti").unionByName(repeated)
+    once = rows.join(_sent(others), "__row", "left_anti").select(docs.columns)
+    one_each = rows.join(_sent(repeated), "__row", "left_semi").groupBy("__row").agg(F.first(F.struct(*docs.columns)).alias("__first"))
+    return once.unionByName(one_each.select("__first.*"))

@@ -89,3 +89,9 @@ def test_dropping_keeps_one_of_each_group_and_all_columns(spark):
     kept = shingle_join.drop_similar(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 7, 8, 9]
     assert shingle_join.similar_documents(docs.where(F.lit(False))).count() == 0
+
+
+def test_dropping_tells_rows_with_null_and_repeated_keys_apart(spark):
+    rows = [(None, "only here once"), (None, None), (None, ""), (None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (4, "another text altogether"), (None, "e f g h"), (None, "e f g h")]
+    kept = shingle_join.drop_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [*rows[:3], rows[4], rows[6], rows[7]]))
