@@ -1,7 +1,8 @@
 """Personal data in whole texts: known formats, and what stands where they stand.
 
 Emails, IP addresses, payment cards and phone numbers in their usual formats are
-the seeds. The two words before a seed are a pattern ("call me at"). Patterns
+the seeds. The two words before a seed are a pattern ("call me at"); the start of
+the text and each value before it count as a word ("<value> fax:"). Patterns
 and values form a graph that is scored in turns: a pattern is as good as the
 values found after it, a value as good as the patterns before it. Patterns that
 end up trusted mark other identifier-like values behind them, such as a phone
@@ -29,7 +30,10 @@ PATTERNS = {
 }
 #: What a trusted pattern may mark: five digits or more with separators, or anything around an at sign.
 LIKE_AN_IDENTIFIER = r"(?<![0-9A-Za-z@.+-])(?:[(+]?[0-9](?:[\x20().-]{0,2}[0-9]){4,24}+|[^\x20\x09-\x0D@]{1,64}+@[^\x20\x09-\x0D@]{1,64})(?![0-9A-Za-z@])"
-BEFORE = r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$"
+#: The last two words, or the only one.
+BEFORE = r"((?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++)?[^\x20\x09-\x0D]++)[\x20\x09-\x0D]*$"
+#: Characters before a match in which its two words are looked for, and what stands for the text's start and for values there.
+CONTEXT, START, VALUE = 200, "<start> ", "<value>"
 _SPAN = "array<struct<kind:string,begin:int,end:int,value:string,before:string>>"
 
 
@@ -57,33 +61,44 @@ VALID = {
 
 
 def spans(text: Column, pattern: str, kind: str | None) -> Column:
-    """All matches with their places in characters and the text's two words before them."""
+    """All matches with their places in characters and the text before them, as far as it is looked at."""
     parts = F.zip_with(
         F.split(text, pattern, -1),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"), F.lower(F.regexp_extract(F.right(gap, F.lit(64)), BEFORE, 1)).alias("before")),
+        lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"), F.right(gap, F.lit(CONTEXT)).alias("near")),
     )
-    span = lambda x, begin: F.struct(F.lit(kind).cast("string"), begin, begin + F.length(x.value), x.value, x.before)
+    before = lambda done, x: F.right(F.concat(done.before, x.near), F.lit(CONTEXT))
+    span = lambda done, x: F.struct(F.lit(kind).cast("string"), done.at + x.gap, done.at + x.gap + F.length(x.value), x.value, before(done, x))
     return F.aggregate(
         F.filter(parts, lambda x: x.value.isNotNull()),
-        F.struct(F.array().cast(_SPAN).alias("found"), F.lit(0).alias("at")),
-        lambda done, x: F.struct(F.concat(done.found, F.array(span(x, done.at + x.gap)).cast(_SPAN)).alias("found"), (done.at + x.gap + F.length(x.value)).alias("at")),
+        F.struct(F.array().cast(_SPAN).alias("found"), F.lit(0).alias("at"), F.lit(START).alias("before")),
+        lambda done, x: F.struct(
+            F.concat(done.found, F.array(span(done, x)).cast(_SPAN)).alias("found"),
+            (done.at + x.gap + F.length(x.value)).alias("at"),
+            F.right(F.concat(before(done, x), x.value), F.lit(CONTEXT)).alias("before"),
+        ),
         lambda done: done.found,
     )
 
 
+def _with_words(found: Column) -> Column:
+    """Spans with the two words before them instead of all the text before."""
+    words = lambda before: F.lower(F.regexp_extract(F.regexp_replace(before, f"{LIKE_AN_IDENTIFIER}|{PATTERNS['ip']}", VALUE), BEFORE, 1))
+    return F.transform(found, lambda s: s.withField("before", words(s.before)))
+
+
 def seeds(text: Column) -> Column:
     """Valid matches of the four formats, by kind and place."""
     none = F.array().cast(_SPAN)
     likely = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}
-    found = [F.when(likely.get(k, text.rlike("[0-9]")), F.filter(spans(text, PATTERNS[k], k), VALID[k])).otherwise(none) for k in KINDS]
+    found = [F.when(likely.get(k, text.rlike("[0-9]")), _with_words(F.filter(spans(text, PATTERNS[k], k), VALID[k]))).otherwise(none) for k in KINDS]
     return F.concat(*found)
 
 
 def _others(text: Column, known: Column) -> Column:
     """Identifier-like values that overlap no seed."""
     free = lambda o: ~F.exists(known, lambda s: (s.begin < o.end) & (o.begin < s.end))
-    return F.when(text.rlike("[0-9@]"), F.filter(spans(text, LIKE_AN_IDENTIFIER, None), free)).otherwise(F.array().cast(_SPAN))
+    return F.when(text.rlike("[0-9@]"), _with_words(F.filter(spans(text, LIKE_AN_IDENTIFIER, None), free))).otherwise(F.array().cast(_SPAN))
 
 
 def trusted_patterns(marked: DataFrame, rounds: int = 3, support: float = 3.0, confidence: float = 0.75) -> DataFrame:

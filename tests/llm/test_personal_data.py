@@ -65,6 +65,15 @@ def test_patterns_learned_from_seeds_find_other_values(spark):
     assert found[50] == "phone:14:26" and found[51] == "" and found[52] == ""
 
 
+def test_contact_lists_give_patterns_too(spark):
+    # Invented numbers.
+    told = [(i, f"Tel: +49 30 12345{i} Fax: +49 30 76543{i}, +49 30 55555{i}") for i in range(10, 18)]
+    rows = [*told, (50, "Tel: 030 1234567 Fax: 030 7654321, 030 5555555"), (51, "Sum: 030 1234567 Net: 030 7654321; 030 5555555")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in personal_data.mask(docs).collect()}
+    assert found[50] == "Tel: <PHONE> Fax: <PHONE>, <PHONE>" and found[51] == rows[-1][1]
+
+
 def test_masking_keeps_rows_and_columns(spark):
     rows = [(1, "mail a@b.cc and +1 555 010 9999!", 1, 2), (1, "mail a@b.cc and +1 555 010 9999!", 1, 2), (2, None, 3, 4), (3, "clean \xe9", 5, 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, found int, row int")
