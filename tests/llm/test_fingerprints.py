@@ -38,8 +38,26 @@ def test_peeling_gives_back_what_was_added():
     digests = np.random.default_rng(1).integers(0, 2**63, 12, dtype=np.uint64)
     tables = prints.Tables(2, 48)
     tables.add(np.repeat([0, 1], 6), digests, np.where(np.arange(12) % 2, 1, -1))
-    text, times, done = tables.peel()
+    text, found, times, done = tables.peel()
     assert done.all() and np.bincount(text).tolist() == [6, 6] and times.sum() == 0
+    assert dict(zip(found.tolist(), times.tolist())) == {x: 1 if i % 2 else -1 for i, x in enumerate(digests.tolist())}
+
+
+def test_differing_paragraphs_are_told_from_texts_and_from_fingerprints(spark):
+    lines = [f"line{i}" for i in range(200)]
+    rows = [(1, "\n".join(lines), "\n".join([*lines[:90], "other", *lines[91:150], "more", *lines[150:]])), (2, "\n".join(lines), None), (3, None, "")]
+    versions = spark.createDataFrame(rows, "doc_id long, text string, edited string")
+    compared = prints.compare_versions(versions, "text", ["edited"])
+    for row in prints.compare_fingerprints(compared, "text_print", "edited_print").collect():
+        old, new = (prints.paragraphs(x) for x in rows[row.doc_id - 1][1:])
+        assert set(row.edited_lost) == old.keys() - new.keys() and set(row.edited_new) == new.keys() - old.keys()
+        assert row.complete == (row.doc_id != 2) and set(row.lost) <= set(row.edited_lost)
+        if row.complete:
+            assert (row.lost, row.new) == (row.edited_lost, row.edited_new)
+        if row.doc_id == 1:
+            assert [old[x].strip() for x in row.lost] == ["line90"] and {new[x].strip() for x in row.new} == {"other", "more"}
+    large = prints.compare_versions(versions, "text", ["edited"], cells=600)
+    assert all(r.complete for r in prints.compare_fingerprints(large, "text_print", "edited_print").collect())
 
 
 def test_columns_and_equal_texts(spark):
