@@ -26,8 +26,8 @@ from stylestream.llm.words import Words, hash_stretches, mix, pieces, utf8_bytes
 
 #: Cells of a stored fingerprint, in three equal parts. It tells two versions apart by up to about 17 paragraphs on its own.
 CELLS = 24
-#: A paragraph is cut after one word in CUT, chosen by the word itself, so that an edit leaves the pieces around it alone.
-CUT = 12
+#: A paragraph is cut after one word in CUT, chosen by the word itself, so that an edit leaves the pieces around it alone, in short texts too.
+CUT = 4
 _NEW_LINE = 0x0A
 #: A cell as it is stored, with half of its check sum.
 _CELL = np.dtype([("count", "<i4"), ("sum", "<u8"), ("check", "<u4")])

@@ -34,6 +34,14 @@ def test_an_edit_changes_few_pieces():
     assert 0.8 < prints.likeness(a, b)[0] < 1
 
 
+def test_half_edited_short_texts_are_alike():
+    pick = random.Random(10)
+    words = lambda: " ".join(f"w{pick.randint(0, 3000)}" for _ in range(10))
+    starts = [words() for _ in range(300)]
+    (a, _), (b, _) = (sets_of([f"{x} {words()}" for x in starts]) for _ in range(2))
+    assert (prints.likeness(a, b) > 0).mean() > 0.9
+
+
 def test_peeling_gives_back_what_was_added():
     digests = np.random.default_rng(1).integers(0, 2**63, 12, dtype=np.uint64)
     tables = prints.Tables(2, 48)
