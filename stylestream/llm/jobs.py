@@ -9,7 +9,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stylestream.llm import byte_bpe, importance_sample, language_id, language_model, mixing, personal_data, shingle_join, vector_links
+from stylestream.llm import (
+    byte_bpe,
+    fill_in_middle,
+    importance_sample,
+    language_id,
+    language_model,
+    mixing,
+    personal_data,
+    sharding,
+    shingle_join,
+    vector_links,
+)
 from stylestream.sources.tables import read_input
 
 
@@ -56,3 +67,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents an importance sample towards the labelled good ones takes."""
     return importance_sample.select_quality(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "labels"))
+
+
+def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and place of every document among 24 shards that each hold the same mixture of sources."""
+    return sharding.shard_places(read_input(spark, data_dir, "documents"))
+
+
+def rearranged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, as digests."""
+    return fill_in_middle.rearranged_digests(read_input(spark, data_dir, "documents"))
