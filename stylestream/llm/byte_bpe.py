@@ -137,21 +137,39 @@ def _on_executors(df: DataFrame, vocabulary: str) -> str:
     return os.path.basename(vocabulary)
 
 
-def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def _stored_bytes(file_name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens of a vocabulary file in a row, and where each begins."""
+    with open(SparkFiles.get(file_name), encoding="utf-8") as file:
+        held = json.load(file)
+    return token_bytes(held["model"]["vocab"] | {x["content"]: x["id"] for x in held.get("added_tokens", [])})
+
+
+def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", starts: str | None = None, checked: bool = False) -> DataFrame:
     """Add a binary column with each whole text's token ids, packed.
 
-    vocabulary: path of the ``tokenizers`` JSON file. Texts that look like a
-    special token are ordinary text. Null and empty texts have no ids. Rows,
-    other columns and repeats stay as they are; an existing column named like
-    the new one is an error.
+    vocabulary: path of the ``tokenizers`` JSON file. starts: name of a second
+    column with the index of the character in which each token begins, packed
+    likewise. checked: decode the ids at once and fail unless they give the text
+    back. Texts that look like a special token are ordinary text. Null and empty
+    texts have no ids. Rows, other columns and repeats stay as they are; an
+    existing column named like a new one is an error.
     """
     schema, name = _with_binary(df, ids), _on_executors(df, vocabulary)
+    if starts:
+        schema = _with_binary(df, starts).add(schema[ids])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(SparkFiles.get(name))
+        table, begins = _stored_bytes(name) if starts or checked else (None, None)
         for batch in batches:
             for part in pieces(batch, text, ENCODE_BYTES):
-                yield _added(part, ids, packed(*encoder(part.column(text))))
+                values, first = encoder(part.column(text))
+                if checked and not np.array_equal(gather(table, begins[values], np.diff(begins)[values]), utf8_bytes(part.column(text))[0]):
+                    raise ValueError("the token ids of some text don't give it back")
+                if starts:
+                    places = [character_starts(values[a:b], table, begins) for a, b in zip(first, first[1:])]
+                    part = _added(part, starts, packed(np.concatenate(places).astype("<u4"), first))
+                yield _added(part, ids, packed(values, first))
 
     return df.mapInArrow(run, schema)
 
@@ -165,9 +183,7 @@ def decode(df: DataFrame, vocabulary: str, ids: str = "ids", decoded: str = "dec
     schema, name = _with_binary(df, decoded), _on_executors(df, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with open(SparkFiles.get(name), encoding="utf-8") as file:
-            held = json.load(file)
-        table, begins = token_bytes(held["model"]["vocab"] | {x["content"]: x["id"] for x in held.get("added_tokens", [])})
+        table, begins = _stored_bytes(name)
         for batch in batches:
             for part in pieces(batch, ids, DECODE_BYTES):
                 data, offsets = utf8_bytes(part.column(ids))

@@ -25,8 +25,8 @@ from stylestream.llm.components import connected_components
 from stylestream.llm.words import Words, hashed_words, mix, ngrams, pieces
 from stylestream.session import checkpoint_root
 
-#: Words of a candidate group that one task takes at most; larger groups are split in blocks, and blocks meet in pairs.
-GROUP_WORDS = 4_000_000
+#: Words of a candidate group's block; a group of several is compared two blocks at a time, which takes about 50 bytes a word.
+GROUP_WORDS = 2_000_000
 #: Documents with candidates that are sent to all executors to pick out their texts, at most; about 50 bytes each.
 SENT_MEMBERS = 1_000_000
 
@@ -153,11 +153,12 @@ def _sharing_rare(values: np.ndarray, sizes: np.ndarray, counts: np.ndarray, per
     each. Linked sets have so much in common that the rarest n-grams of both, one
     more than either may lack in the other, can't all differ.
     """
-    of = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort((values, counts[values], of))
-    place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    rare = place <= (sizes + (-percent * sizes) // 100)[of]
-    values, of = values[order][rare], of[rare]
+    most = sizes + (-percent * sizes) // 100 + 1
+    of = np.repeat(np.arange(len(sizes)), np.minimum(most, sizes))
+    rare = []
+    for own, number in zip(np.split(values, np.cumsum(sizes)[:-1]), most):
+        rare.append(own[np.lexsort((own, counts[own]))[:number]])
+    values = np.concatenate(rare)
     number = np.arange(len(sizes))
     while True:
         least = np.full(len(counts), len(sizes))
@@ -174,6 +175,7 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[int]:
     """For each of the different sets, the first of those it is linked with, directly or through others."""
     _, which, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     number = _sharing_rare(which, np.array([len(x) for x in sets]), counts, percent)
+    del which, counts
     order = np.argsort(number, kind="stable")
     first = list(range(len(sets)))
     for group in np.split(order, np.flatnonzero(np.diff(number[order])) + 1):
@@ -286,11 +288,12 @@ def _verified(docs: DataFrame, members: DataFrame, n: int, percent: int) -> Data
     dealt = members.withColumn("last", last).select("key", "component", F.explode(pairs).alias("pair"))
 
     def run(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        sets = shingle_sets(group["text"].combine_chunks(), n)
-        number = group["key"].to_numpy()
-        first = linked_sets(np.split(sets.hashes, sets.first[1:-1]), percent)
-        return pa.table({"a": number, "b": number[first]})
+        number, sets = group["key"].to_numpy(), []
+        for batch in group.select(["text"]).to_batches():
+            for piece in pieces(batch, "text"):
+                found = shingle_sets(piece.column("text"), n)
+                sets += np.split(found.hashes, found.first[1:-1])
+        return pa.table({"a": number, "b": number[linked_sets(sets, percent)]})
 
     if dealt.count() <= SENT_MEMBERS:  # else both sides are shuffled, with all texts
         dealt = F.broadcast(dealt)

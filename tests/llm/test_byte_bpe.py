@@ -54,6 +54,19 @@ def test_character_split_over_tokens_keeps_one_index():
     assert starts[0] == 0 and starts[-1] == 2 and len(starts) > 3 and set(starts[1:-1]) == {1}
 
 
+def test_starts_on_request_and_checked_ids(spark):
+    texts = [*invented_texts(200), "a\U0001f9ffb c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = byte_bpe.decode(byte_bpe.encode(docs, vocabulary_file(), starts="starts", checked=True), vocabulary_file()).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    for r in rows:
+        ids, starts = np.frombuffer(r.ids, "<u4"), np.frombuffer(r.starts, "<u4")
+        text = r.text or ""
+        assert len(ids) == len(starts) and bytes(r.decoded) == text.encode() and (np.diff(starts.astype(int)) >= 0).all()
+        assert len(text) < 3 or starts[0] == 0 and starts[-1] < len(text)
+    assert np.frombuffer(max(rows).starts, "<u4").tolist()[-2:] == [2, 3]
+
+
 def test_an_empty_table_and_a_clashing_name(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.token_digests(empty, vocabulary_file()).count() == 0
