@@ -98,7 +98,11 @@ def recent_activity(silver: DataFrame, as_of, hours: int = 48, limit: int = 20)
     in each task before the shuffle, so a very active account moves no more
     than that per partition.
     """
-    recent = lookback(silver, as_of, hours).where(F.col("customer_id").isNotNull())
+    return newest_events(lookback(silver, as_of, hours), limit)
+
+
+def newest_events(events: DataFrame, limit: int = 20) -> DataFrame:
+    """Each customer's ``limit`` newest of the given events, ordered as in ``recent_activity``."""
     tie_cols = [c for c in ACTIVITY_FIELDS if c != "event_timestamp"]
     w = Window.partitionBy("customer_id").orderBy(
         F.col("event_timestamp").desc(),
@@ -106,7 +110,8 @@ def recent_activity(silver: DataFrame, as_of, hours: int = 48, limit: int = 20)
         *[F.col(c).asc_nulls_first() for c in tie_cols],
     )
     return (
-        recent.withColumn("position", F.row_number().over(w))
+        events.where(F.col("customer_id").isNotNull())
+        .withColumn("position", F.row_number().over(w))
         .where(F.col("position") <= limit)
         .select("customer_id", "position", *ACTIVITY_FIELDS)
     )

@@ -23,9 +23,11 @@ def landed_events(clickstream: DataFrame, keep_file: bool = False) -> DataFrame:
     return clickstream.where(is_landing_file("file_name")).select(*cols)
 
 
-def enrich_events(bronze: DataFrame, products: DataFrame) -> DataFrame:
+def enrich_events(bronze: DataFrame, products: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Left-join events to the catalog and parse their time (silver rows).
 
+    ``keep`` names further columns of ``bronze`` that the result carries.
+
     Every catalog row with exactly the same ``product_id`` matches, so a
     product listed twice doubles its events; an unknown product keeps the
     event with NULL product fields.  ``category`` stays the event's own.  The
@@ -48,7 +50,8 @@ def enrich_events(bronze: DataFrame, products: DataFrame) -> DataFrame:
         parse_event_time("timestamp").alias("event_timestamp"),
         "duration_seconds",
         "session_id",
-    ).select(*SILVER_COLUMNS)
+        *keep,
+    ).select(*SILVER_COLUMNS, *keep)
 
 
 SILVER_PARTITION = "event_date"

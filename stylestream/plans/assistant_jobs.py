@@ -56,10 +56,15 @@ def assistant_frame(
     ctx = request_context_frame(spark, data_dir, requests, context, source).withColumn(
         "query_text", expand_query("message", "categories", "activity")
     )
-    ctx = write_new_table(ctx, work_dir(spark, "request_context"))
     rows = None
     if index is None:
         index, rows = catalog_index(spark, data_dir)
+    return with_hits(ctx, index, k, rows)
+
+
+def with_hits(ctx: DataFrame, index: DataFrame, k: int = SEARCH_K, rows: int | None = None) -> DataFrame:
+    """Store requests with their context and add the products that match each ``query_text``."""
+    ctx = write_new_table(ctx, work_dir(ctx.sparkSession, "request_context"))
     hits = hits_per_request(search_index(ctx.select("request_id", "query_text"), index, "query_text", k, rows))
     joined = ctx.join(hits, "request_id", "left")
     return joined.withColumn("hits", F.coalesce("hits", F.array().cast(hits.schema["hits"].dataType)))
@@ -112,7 +117,11 @@ def recommend_frame(
     source: ContextSource | None = None,
 ) -> DataFrame:
     """Recommendation rows (not stored) for a table of requests."""
-    frame = assistant_frame(spark, data_dir, requests, index, context=context, source=source)
+    return with_replies(assistant_frame(spark, data_dir, requests, index, context=context, source=source), model_factory, options)
+
+
+def with_replies(frame: DataFrame, model_factory=None, options: dict | None = None) -> DataFrame:
+    """Recommendation rows for requests with context and hits: a template's replies, or those of a caller's model."""
     base = frame.select(
         "request_id",
         "customer_id",

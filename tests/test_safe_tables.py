@@ -62,9 +62,9 @@ def test_refreshes_of_nothing_and_a_rebuild_that_stops(spark, clicks, sf0001, mo
     assert pipe.refresh(products).count() == pipe.silver().count() == pipe.bronze().count() == 0
     export_landing_files(spark, of_day(clicks, 5), landing)
     gold = pipe.refresh(products)
-    version = VersionedTable(spark, pipe.state()["gold"]).current()
+    version = pipe.last_change()
     assert gold.count() > 0 and pipe.refresh(products).count() == gold.count()
-    assert VersionedTable(spark, pipe.state()["gold"]).current() == version
+    assert pipe.last_change() == version
     before = pipe.state()
 
     def stop(state):
