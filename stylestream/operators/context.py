@@ -101,8 +101,11 @@ def recent_activity(silver: DataFrame, as_of, hours: int = 48, limit: int = 20)
     return newest_events(lookback(silver, as_of, hours), limit)
 
 
-def newest_events(events: DataFrame, limit: int = 20) -> DataFrame:
-    """Each customer's ``limit`` newest of the given events, ordered as in ``recent_activity``."""
+def newest_events(events: DataFrame, limit: int = 20, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each customer's ``limit`` newest of the given events, ordered as in ``recent_activity``.
+
+    ``keep`` names further columns that the result carries.
+    """
     tie_cols = [c for c in ACTIVITY_FIELDS if c != "event_timestamp"]
     w = Window.partitionBy("customer_id").orderBy(
         F.col("event_timestamp").desc(),
@@ -113,7 +116,7 @@ def newest_events(events: DataFrame, limit: int = 20) -> DataFrame:
         events.where(F.col("customer_id").isNotNull())
         .withColumn("position", F.row_number().over(w))
         .where(F.col("position") <= limit)
-        .select("customer_id", "position", *ACTIVITY_FIELDS)
+        .select("customer_id", "position", *keep, *ACTIVITY_FIELDS)
     )
 
 
