@@ -9,12 +9,13 @@ a unique key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stylestream.functions.embedding import HASH_EMBEDDER_ID, hashed_embedding, vector_norm
 from stylestream.operators.catalog import describe_catalog, latest_changes
 from stylestream.schemas import INDEX_COLUMNS, PRODUCT_COLUMNS
+from stylestream.sources.keyed_table import KeyedTable
 
 
 def unique_products(products: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,19 +53,15 @@ def build_index(products: DataFrame, embed=None) -> tuple[DataFrame, DataFrame]:
     return embed_rows(describe_catalog(clean), embed), conflicts
 
 
-def sync_index(index: DataFrame, decided: DataFrame, embed=None) -> DataFrame:
-    """Bring an index up to date with a set of deciding changes.
+def changed_rows(index: DataFrame, decided: DataFrame, embed=None) -> DataFrame:
+    """The index rows that a set of deciding changes adds or replaces.
 
     ``decided`` holds the latest change per product (see ``latest_changes``).
-    Only touched keys are recomputed: their new state is the single image of
-    the change (or nothing for a delete), and their embedding is reused from
-    the old index row when the description hash is unchanged, so a rename
-    only updates the payload.  Untouched keys keep their rows, and keys left
-    out as conflicts stay out until a change gives them a single row, so the
-    result equals a rebuild over the changed catalog.
+    A product's new state is the single image of its change, and its embedding
+    is reused from the old index row when the description hash is unchanged, so
+    a rename only updates the payload.
     """
     touched = decided.select("product_id")
-    kept = index.join(touched, "product_id", "left_anti")
     images = decided.where(F.col("change_type").isin("insert", "update_postimage")).select(*PRODUCT_COLUMNS)
     # A touched key now has exactly one row, so it is clean.
     described = describe_catalog(images).withColumn("description_sha256", F.sha2(F.col("description"), 256))
@@ -79,7 +76,17 @@ def sync_index(index: DataFrame, decided: DataFrame, embed=None) -> DataFrame:
     same_text = joined.where(reuse).withColumns({"embedding": F.col("_old_emb"), "norm": F.col("_old_norm")})
     # Filtered before embedding: a model called inside a condition would see every row.
     new_text = embed_rows(joined.where(~reuse), embed)
-    return kept.select(*INDEX_COLUMNS).unionByName(same_text.select(*INDEX_COLUMNS)).unionByName(new_text)
+    return same_text.select(*INDEX_COLUMNS).unionByName(new_text)
+
+
+def sync_stored_index(table: KeyedTable, decided: DataFrame, number: int, embed=None) -> None:
+    """Bring a stored index up to date as its change set ``number``; only rows of changed products are written.
+
+    Keys left out as conflicts stay out until a change gives them a single row,
+    so the result equals a rebuild over the changed catalog.
+    """
+    deletes = decided.where(F.col("change_type") == "delete").select("product_id")
+    table.apply(changed_rows(table.read(), decided, embed), number, deletes)
 
 
 def decided_for_version(changes: DataFrame, version: int) -> DataFrame:
@@ -88,3 +95,8 @@ def decided_for_version(changes: DataFrame, version: int) -> DataFrame:
 
 
 INDEX_PROPERTIES = {"embedder": HASH_EMBEDDER_ID, "key": "product_id"}
+
+
+def stored_index(spark: SparkSession, root: str) -> KeyedTable:
+    """The index stored under ``root``; its change sets are numbered by catalog version."""
+    return KeyedTable(spark, root, ["product_id"])

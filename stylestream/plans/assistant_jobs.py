@@ -25,7 +25,8 @@ from stylestream.plans.context_jobs import ContextSource, request_context_frame
 from stylestream.plans.search_jobs import SEARCH_K, catalog_index, search_index
 from stylestream.schemas import RECOMMENDATION_COLUMNS
 from stylestream.session import work_dir
-from stylestream.sources.tables import write_new_table
+from stylestream.sources.keyed_table import KeyedTable
+from stylestream.sources.tables import read_input, write_new_table
 
 
 def hits_per_request(hits: DataFrame) -> DataFrame:
@@ -147,10 +148,18 @@ def with_replies(frame: DataFrame, model_factory=None, options: dict | None = No
     return base.join(replies, "request_id", "left").select(*RECOMMENDATION_COLUMNS)
 
 
-def recommend_batch(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """One recommendation reply per chat request, stored once, so each reply of a paid model is paid once.
+def recommend_batch(spark: SparkSession, data_dir: str, root: str | None = None, requests: DataFrame | None = None, **options) -> DataFrame:
+    """One recommendation reply per chat request, stored once under ``root`` (a new folder by default).
 
-    ``options`` are those of ``recommend_frame``, such as a model.
+    A request that already has a reply there keeps it, so a paid model is paid
+    once; one that failed is tried again.  ``options`` are those of
+    ``recommend_frame``, such as a model.
     """
-    out = recommend_frame(spark, data_dir, **options)
-    return write_new_table(out.select(*RECOMMENDATION_COLUMNS), work_dir(spark, "recommendations"))
+    requests = read_input(spark, data_dir, "chat_requests") if requests is None else requests
+    stored = KeyedTable(spark, root or work_dir(spark, "recommendations"), ["request_id"])
+    answer = lambda rows: recommend_frame(spark, data_dir, rows, **options).select(*RECOMMENDATION_COLUMNS)
+    if not stored.exists():
+        return stored.replace(answer(requests))
+    done = stored.read().where("error is null").select("request_id")
+    stored.apply(answer(requests.join(done, "request_id", "left_anti")), stored.last_number() + 1)
+    return stored.read()

@@ -44,10 +44,10 @@ def refresh_gold(spark: SparkSession, data_dir: str, gold_root: str) -> DataFram
     return VersionedTable(spark, gold_root).commit(gold_batch(spark, data_dir))
 
 
-def category_interest_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_interest_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Score every enriched event by intent, rank each customer's categories,
-    and replace the stored gold table with the result."""
-    return refresh_gold(spark, data_dir, work_dir(spark, "gold_category_interest"))
+    and replace the gold table under ``root`` (a new folder by default)."""
+    return refresh_gold(spark, data_dir, root or work_dir(spark, "gold_category_interest"))
 
 
 def intent_score_events(spark: SparkSession, data_dir: str) -> DataFrame:

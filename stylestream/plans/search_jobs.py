@@ -12,6 +12,7 @@ from stylestream.functions.embedding import HASH_EMBEDDER_ID, hashed_counts, has
 from stylestream.functions.text import last_message_text
 from stylestream.operators.catalog import (
     catalog_as_of,
+    deciding_changes,
     describe_catalog,
     disambiguate_names,
     index_change_plan as plan_changes,
@@ -23,19 +24,21 @@ from stylestream.operators.vector_index import (
     INDEX_PROPERTIES,
     build_index,
     decided_for_version,
-    sync_index,
+    stored_index,
+    sync_stored_index,
 )
 from stylestream.schemas import PRODUCT_COLUMNS, SEARCH_HIT_COLUMNS
 from stylestream.session import work_dir
+from stylestream.sources.keyed_table import KeyedTable
 from stylestream.sources.tables import JsonLog, VersionedTable, read_input, write_new_table
 
 SEARCH_K = 10
 AS_OF_VERSION = 6
 
 
-def product_catalog_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every catalog row and store the described catalog."""
-    return store_described_catalog(spark, work_dir(spark, "gold_product_catalog"), read_input(spark, data_dir, "product_catalog"))
+def product_catalog_describe(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Describe every catalog row and replace the described catalog under ``root`` (a new folder by default)."""
+    return store_described_catalog(spark, root or work_dir(spark, "gold_product_catalog"), read_input(spark, data_dir, "product_catalog"))
 
 
 def store_described_catalog(spark: SparkSession, root: str, products: DataFrame) -> DataFrame:
@@ -49,8 +52,7 @@ def store_described_catalog(spark: SparkSession, root: str, products: DataFrame)
 def described_changes(spark: SparkSession, root: str, first: int, last: int) -> DataFrame:
     """Changes of the described catalog stored under ``root``, version by version after ``first`` up to ``last``.
 
-    Columns of the catalog, ``change_type`` and ``commit_version``; the search
-    index follows by ``sync_index`` with each version's ``deciding_changes``.
+    Columns of the catalog, ``change_type`` and ``commit_version``.
     """
     table = VersionedTable(spark, root)
     changes = [
@@ -60,6 +62,14 @@ def described_changes(spark: SparkSession, root: str, first: int, last: int) ->
     return reduce(DataFrame.unionByName, changes)
 
 
+def sync_index_to_catalog(spark: SparkSession, index_root: str, catalog_root: str, embed=None) -> DataFrame:
+    """Apply to the stored index what changed in the described catalog since the version it was built from or last synced to."""
+    table = stored_index(spark, index_root)
+    for version in range(table.last_number() + 1, VersionedTable(spark, catalog_root).current()["version"] + 1):
+        sync_stored_index(table, deciding_changes(described_changes(spark, catalog_root, version - 1, version)), version, embed)
+    return table.read()
+
+
 def embed_text_hashing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse 256-bucket token counts of every distinct product description."""
     texts = describe_catalog(read_input(spark, data_dir, "product_catalog")).select("description").distinct()
@@ -73,14 +83,14 @@ def create_or_get_index(spark: SparkSession, root: str, products: DataFrame, emb
     A new index writes conflicting keys to ``<root>/conflicts`` and records
     the embedder in the index properties.
     """
-    table = VersionedTable(spark, root)
+    table = stored_index(spark, root)
     if table.exists():
         if table.properties().get("embedder") != embedder_id:
             raise ValueError(f"index at {root} was built by {table.properties().get('embedder')!r}, not {embedder_id!r}")
         return table.read()
     index, conflicts = build_index(products, embed)
     write_new_table(conflicts, f"{root}/conflicts")
-    return table.commit(index, {**INDEX_PROPERTIES, "embedder": embedder_id, "catalog_version": 0})
+    return table.replace(index, {**INDEX_PROPERTIES, "embedder": embedder_id}, number=0)
 
 
 def product_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,26 +121,15 @@ def index_change_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_changes(read_input(spark, data_dir, "catalog_changes"))
 
 
-def sync_versions(
-    spark: SparkSession,
-    table: VersionedTable,
-    changes: DataFrame,
-    versions: list[int],
-    embed=None,
-) -> DataFrame:
+def sync_versions(table: KeyedTable, changes: DataFrame, versions: list[int], embed=None) -> DataFrame:
     """Apply ``versions`` of the change feed to a stored index in order.
 
-    Each sync writes a new index version and switches to it only after the
-    write succeeded; the applied version is recorded with it, so a restart
-    skips versions already applied.
+    Each sync writes the changed products' rows alone, recorded under the
+    version, so a restart skips versions already applied.
     """
-    done = int(table.properties().get("catalog_version", 0))
     for v in versions:
-        if v <= done:
-            continue
-        decided = decided_for_version(changes, v)
-        table.commit(sync_index(table.read(), decided, embed), {"catalog_version": v})
-        done = v
+        if v > table.last_number():
+            sync_stored_index(table, decided_for_version(changes, v), v, embed)
     return table.read()
 
 
@@ -142,7 +141,7 @@ def product_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     create_or_get_index(spark, root, products)
     # The list of commit versions is small (one entry per catalog commit).
     versions = sorted(r[0] for r in changes.select("commit_version").distinct().collect())
-    return sync_versions(spark, VersionedTable(spark, root), changes, versions)
+    return sync_versions(stored_index(spark, root), changes, versions)
 
 
 def search_index(
@@ -184,7 +183,7 @@ def search_stored_index(
     the default hashed-token embedder, scores use exact integer counts;
     with a caller's model, plain cosine over its vectors.
     """
-    table = VersionedTable(spark, root)
+    table = stored_index(spark, root)
     built_by = table.properties().get("embedder")
     if built_by != embedder_id:
         raise ValueError(f"index at {root} was built by {built_by!r}; queries embedded by {embedder_id!r} are refused")
@@ -209,8 +208,8 @@ def build_ivf(spark: SparkSession, index_root: str, clusters: int | None = None)
 
     from stylestream.operators.knn import train_ivf
 
-    table = VersionedTable(spark, index_root)
-    version = table.current()["version"]
+    table = stored_index(spark, index_root)
+    version = table.last_number()
     base = f"{index_root}/ivf-v{version:09d}-{uuid.uuid4().hex[:8]}"
     items = table.read().select("product_id", F.col("embedding").alias("vec"))
     centers, _ = train_ivf(items, "product_id", base, clusters)
@@ -238,11 +237,11 @@ def search_stored_index_approx(
 
     from stylestream.operators.knn import search_ivf
 
-    table = VersionedTable(spark, index_root)
+    table = stored_index(spark, index_root)
     if table.properties().get("embedder") != HASH_EMBEDDER_ID:
         raise ValueError(f"index at {index_root} was not built by the hashed-token embedder")
     record = JsonLog(spark, f"{index_root}/_ivf").latest()
-    if record is None or record["index_version"] != table.current()["version"]:
+    if record is None or record["index_version"] != table.last_number():
         raise ValueError(f"the IVF of {index_root} is missing or older than the index; rebuild it")
     # One row per centroid: about the square root of the number of products.
     centers = np.stack([np.asarray(r.center) for r in spark.read.parquet(f"{record['base']}/centers").orderBy("cluster").collect()])

@@ -3,9 +3,9 @@
 * ``sync_index_stream`` applies the catalog change feed, read as a stream,
   to the stored product index.  Each micro-batch may hold one or several
   whole commit versions; the deciding change per product over those versions
-  is applied at once (equal to applying them one by one), written as a new
-  index version, and the last applied commit version is recorded with it, so
-  a re-run batch after a restart applies nothing twice.
+  is applied at once (equal to applying them one by one), which writes the
+  changed products' rows alone, recorded under the last applied commit version,
+  so a re-run batch after a restart applies nothing twice.
 * ``answer_requests_stream`` answers chat requests as they arrive: each
   micro-batch runs the batch recommendation plan on its requests and records
   its rows in a ``BatchLog``; a batch re-run after a restart finds its
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stylestream.operators.catalog import latest_changes
-from stylestream.operators.vector_index import sync_index
-from stylestream.sources.tables import BatchLog, VersionedTable
+from stylestream.operators.vector_index import stored_index, sync_stored_index
+from stylestream.sources.tables import BatchLog
 from stylestream.streaming.interest_refresh import _raise_if_failed
 
 
@@ -33,17 +33,15 @@ def sync_index_stream(
     embed=None,
 ) -> DataFrame:
     """Drain the change-feed stream into the index at ``index_root``."""
-    table = VersionedTable(spark, index_root)
+    table = stored_index(spark, index_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        done = int(table.properties().get("catalog_version", 0))
-        fresh = batch.where(F.col("commit_version") > done)
+        fresh = batch.where(F.col("commit_version") > table.last_number())
         # The versions of one micro-batch: a short list of commit numbers.
         top = fresh.agg(F.max("commit_version")).first()[0]
         if top is None:
             return
-        decided = latest_changes(fresh)
-        table.commit(sync_index(table.read(), decided, embed), {"catalog_version": int(top)})
+        sync_stored_index(table, latest_changes(fresh), int(top), embed)
 
     query = (
         changes.writeStream.option("checkpointLocation", checkpoint)

@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from stylestream.operators.catalog import catalog_as_of, deciding_changes, table_changes
-from stylestream.operators.vector_index import build_index, sync_index
+from stylestream.operators.catalog import catalog_as_of, table_changes
+from stylestream.operators.vector_index import build_index
 from stylestream.plans import interest_jobs, search_jobs
 from stylestream.schemas import PRODUCT_COLUMNS, PRODUCT_SCHEMA
 from stylestream.session import work_dir
@@ -56,10 +56,8 @@ def test_the_index_follows_the_stored_catalogs_changes(spark, sf0001):
     root = work_dir(spark, "described")
     for version in (0, 3, 12):
         search_jobs.store_described_catalog(spark, root, catalog_as_of(products, changes, version))
-    index, _ = build_index(products)
-    feed = search_jobs.described_changes(spark, root, 0, 2).cache()
-    for version in (1, 2):
-        index = sync_index(index, deciding_changes(feed.where(F.col("commit_version") == version)))
+    search_jobs.create_or_get_index(spark, f"{root}-index", products)
+    index = search_jobs.sync_index_to_catalog(spark, f"{root}-index", root)
     rebuilt, _ = build_index(catalog_as_of(products, changes, 12))
     columns = [*PRODUCT_COLUMNS, "description_sha256", "norm"]
     assert sorted(map(str, index.select(*columns).collect())) == sorted(map(str, rebuilt.select(*columns).collect()))

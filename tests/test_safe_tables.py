@@ -12,12 +12,12 @@ from stylestream.functions.embedding import hashed_embedding
 from stylestream.functions.events import parse_event_time, timestamp_literal
 from stylestream.operators.catalog import disambiguate_names
 from stylestream.operators.knn import topk_similar
-from stylestream.operators.vector_index import build_index, sync_index
+from stylestream.operators.vector_index import build_index, changed_rows
 from stylestream.plans import assistant_jobs, context_jobs
 from stylestream.schemas import PRODUCT_SCHEMA
 from stylestream.session import work_dir
 from stylestream.sources.files import export_landing_files, stream_landing_files, write_named_csv
-from stylestream.sources.tables import VersionedTable, read_input
+from stylestream.sources.tables import read_input
 from stylestream.streaming.interest_refresh import InterestPipeline, ingest_bronze
 
 
@@ -116,10 +116,10 @@ def test_only_changed_descriptions_are_embedded(spark):
         return hashed_embedding(refuse(text))
 
     changed = products.where("product_id < 'p_4'").withColumns({"product_name": F.lit("renamed"), "change_type": F.lit("update_postimage")})
-    assert len(sync_index(index, changed, refusing).collect()) == 9
+    assert len(changed_rows(index, changed, refusing).collect()) == 4
     changed = changed.withColumn("brand", F.when(F.col("product_id") == "p_1", "new").otherwise(F.col("brand")))
     with pytest.raises(PythonException, match="embedded .*new"):
-        sync_index(index, changed, refusing).collect()
+        changed_rows(index, changed, refusing).collect()
 
 
 def test_names_do_not_depend_on_reused_shuffles(spark):
