@@ -8,8 +8,8 @@ predicted from the counts without itself.
 Counts are exact and never gathered in one place. Documents are dealt into
 chunks; a chunk asks for its distinct n-grams, packed as sorted hashes and dealt
 by hash to the tasks that add them up, and gets the totals back in the same
-order. All messages hold many n-grams, so few rows move. What a word's score
-still needs, once the weights are known, is kept as two bytes.
+order. A message holds many n-grams, so few rows move. What a word's score still
+needs, once the weights are known, is kept as five bytes.
 """
 
 from __future__ import annotations
@@ -30,11 +30,13 @@ from stylestream.sources.tables import write_new_table
 CHUNK_BYTES, COUNT_BYTES = 8 << 20, 8 << 20
 #: The token that ends a text; it also stands before the first word.
 END = np.uint64(0x5851F42D4C957F2D)
-#: A word's two bytes: 4 bits for the class of its context's count (a power of 4), 12 for the logarithm of a ratio, in steps.
+#: For learning, a word counts by 4 bits for the class of its context's count (a power of 4) and 12 for the logarithm of a ratio, in steps.
 RATIOS, STEP = 1 << 12, 0.0135
+#: For scoring, the logarithm has 36 bits; with the class that makes CODE_BYTES.
+FINE_RATIOS, CODE_BYTES = RATIOS << 24, 5
 #: The most that a pair's frequency weighs, so that a new pair never becomes impossible.
 MOST = 0.99
-_LOOKED_UP = "key long, training boolean, n_tokens long, n_known long, known_log double, codes binary"
+_LOOKED_UP = "summary boolean, key long, training boolean, n_tokens long, n_known long, known_log double, codes binary"
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -46,6 +48,15 @@ def _counts(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
+def _steps(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as the distances between them, whose highest bytes are mostly zero."""
+    return _planes(np.diff(hashes, prepend=np.uint64(0)).view(np.int64))
+
+
+def _from_steps(planes: bytes) -> np.ndarray:
+    return np.cumsum(_counts(planes).view(np.uint64), dtype=np.uint64)
+
+
 class Chunk:
     """Tokens of a chunk's texts, and its distinct n-grams by order."""
 
@@ -75,7 +86,7 @@ def _ask(shares: int):
         for order, (hashes, of) in enumerate(zip(chunk.distinct, chunk.of), 1):
             counts = np.bincount(of[chunk.training], minlength=len(hashes))
             cuts = [0, *np.searchsorted(hashes, edges), len(hashes)]
-            rows += [(order, s, key[0].as_py(), hashes[a:b].tobytes(), _planes(counts[a:b])) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            rows += [(order, s, key[0].as_py(), _steps(hashes[a:b]), _planes(counts[a:b])) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
         return pa.table(dict(zip(["order", "share", "chunk", "hashes", "counts"], map(list, zip(*rows)))))
 
     return run
@@ -83,7 +94,7 @@ def _ask(shares: int):
 
 def _answer(key: tuple, table: pa.Table) -> pa.Table:
     """The total counts of what each chunk asked for; also, with the first chunk, the number of tokens and of distinct ones."""
-    asked = [np.frombuffer(x.as_py(), np.uint64) for x in table["hashes"]]
+    asked = [_from_steps(x.as_py()) for x in table["hashes"]]
     distinct, of = np.unique(np.concatenate(asked), return_inverse=True)
     own = np.concatenate([_counts(x.as_py()) for x in table["counts"]])
     totals = np.zeros(len(distinct), np.int64)
@@ -96,16 +107,21 @@ def _answer(key: tuple, table: pa.Table) -> pa.Table:
     )
 
 
-def _codes(pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Two bytes for (count of the pair / count of its context) / word, and the context's class; 0 ratio bits: no such pair."""
+def _codes(pair: np.ndarray, context: np.ndarray, word: np.ndarray, ratios: int = RATIOS) -> np.ndarray:
+    """(count of the pair / count of its context) / word as one of so many ratios, and the context's class; ratio 0: no such pair."""
     frequency = np.log(np.maximum(pair, 1)) - np.log(np.maximum(context, 1)) - np.log(word)
-    ratio = np.where(pair > 0, np.clip(np.rint(-frequency / STEP) + 1, 1, RATIOS - 1), 0)
+    ratio = np.where(pair > 0, np.clip(np.rint(-frequency / (STEP * RATIOS / ratios)) + 1, 1, ratios - 1), 0)
     level = np.where(context > 0, np.minimum(1 + np.log2(np.maximum(context, 1)) // 2, 15), 0)
-    return (level * RATIOS + ratio).astype("<u2")
+    return (level * ratios + ratio).astype("<i8")
+
+
+def _ratio_values(ratio: np.ndarray, size: float, ratios: int = RATIOS) -> np.ndarray:
+    """The frequencies, against single words, that ratios stand for."""
+    return np.where(ratio > 0, size * np.exp(-(STEP * RATIOS / ratios) * (ratio - 1.0)), 0.0)
 
 
 def _look_up(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    """Per document its counts and codes. A row without key holds how often training words have each code when left out of the counts."""
+    """Per document its counts and codes. The summary row holds how often training words have each code when left out of the counts."""
     chunk = Chunk(docs)
     answers = answers.sort_by([("order", "ascending"), ("share", "ascending")])
     totals = [np.concatenate([_counts(a.as_py()) for a, o in zip(answers["totals"], answers["order"].to_pylist()) if o == order]) for order in (1, 2)]
@@ -114,13 +130,15 @@ def _look_up(docs: pa.Table, answers: pa.Table) -> pa.Table:
     first = np.searchsorted(chunk.text, np.arange(n + 1))
     left = chunk.training
     deleted = np.bincount(_codes(pair[left] - 1, context[left] - 1, word[left]), minlength=1 << 16)
+    fine = np.ascontiguousarray(_codes(pair, context, word + 1, FINE_RATIOS).view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES]).ravel()
     columns = {
+        "summary": [*[False] * n, True],
         "key": [*docs["key"].to_pylist(), None],
         "training": [*docs["training"].to_pylist(), True],
         "n_tokens": [*np.diff(first).tolist(), sum(answers["tokens"].to_pylist()[i] for i, o in enumerate(answers["order"].to_pylist()) if o == 1)],
         "n_known": [*np.bincount(chunk.text, word > 0, n).astype(int).tolist(), sum(answers["known"].to_pylist()[i] for i, o in enumerate(answers["order"].to_pylist()) if o == 1)],
         "known_log": [*np.bincount(chunk.text, np.log10(word + 1.0), n).tolist(), 0.0],
-        "codes": pa.chunked_array([packed(_codes(pair, context, word + 1), first), pa.array([_planes(deleted)], pa.binary())]),
+        "codes": pa.chunked_array([packed(fine, first * CODE_BYTES), pa.array([_planes(deleted)], pa.binary())]),
     }
     return pa.table(columns)
 
@@ -131,7 +149,7 @@ def learn_weights(deleted: np.ndarray, size: float, rounds: int = 100) -> np.nda
     deleted: how often each code occurs; size: what a ratio's word count is divided by.
     Unseen contexts have weight 0; a class without any training word has that of the class below.
     """
-    ratios = np.append(0.0, size * np.exp(-STEP * np.arange(RATIOS - 1)))
+    ratios = _ratio_values(np.arange(RATIOS), size)
     counts = deleted.reshape(-1, RATIOS)
     weights = np.full((len(counts), 1), 0.5)
     for _ in range(rounds):
@@ -146,13 +164,13 @@ def score(docs: DataFrame, training: Column, text: str = "text", key: str = "doc
 
     n_tokens counts the words and the end of the text, n_known those that
     training texts hold. base_score: log10 probability by single words, each
-    count one higher; score: by the mixture, to within 0.003 per token. A null
-    text is an empty one.
+    count one higher; score: by the mixture, to within 1e-9 per token. A null
+    text is an empty one; keys may be null or repeat.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks, shares = int(size // CHUNK_BYTES) + 1, int(size // COUNT_BYTES) + 1
-    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("key"), F.lit(chunks)))
+    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("key", "text"), F.lit(chunks)))
     asked = dealt.groupBy("chunk").applyInArrow(_ask(shares), "order long, share long, chunk long, hashes binary, counts binary")
     answers = asked.groupBy("order", "share").applyInArrow(_answer, "order long, share long, chunk long, totals binary, tokens long, known long")
     found = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_look_up, _LOOKED_UP)
@@ -168,22 +186,27 @@ def _scored(found: DataFrame, key: str) -> DataFrame:
                 total += _counts(row.as_py())
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["code", "n"])
 
-    whole = found.where("key is null")
+    whole = found.where("summary")
     tokens, known = (x or 0 for x in whole.agg(F.sum("n_tokens"), F.sum("n_known")).first())
     deleted = np.zeros(1 << 16, np.int64)
     for row in whole.select("codes").mapInArrow(add_up, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).collect():
         deleted[row.code] = row.n
     size = tokens + known + 1.0
-    weights = learn_weights(deleted, size)[:, None]
-    ratios = np.append(0.0, size * np.exp(-STEP * np.arange(RATIOS - 1)))
-    gain = np.log10(weights * ratios + 1 - weights).ravel()
+    weights = learn_weights(deleted, size)
+
+    def gain(codes: bytes) -> float:
+        whole = np.zeros((len(codes) // CODE_BYTES, 8), np.uint8)
+        whole[:, :CODE_BYTES] = np.frombuffer(codes, np.uint8).reshape(-1, CODE_BYTES)
+        level, ratio = np.divmod(whole.view("<i8").ravel(), FINE_RATIOS)
+        weight = weights[level]
+        return float(np.log10(weight * _ratio_values(ratio, size, FINE_RATIOS) + 1 - weight).sum())
 
     def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = [float(gain[np.frombuffer(x.as_py(), "<u2")].sum()) for x in batch["codes"]]
+            sums = [gain(x.as_py()) for x in batch["codes"]]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sums, pa.float64())], [*batch.schema.names[:-1], "gain"])
 
-    scored = found.where("key is not null").mapInArrow(gains, _LOOKED_UP.replace("codes binary", "gain double"))
+    scored = found.where("not summary").mapInArrow(gains, _LOOKED_UP.replace("codes binary", "gain double"))
     base = F.col("known_log") - F.col("n_tokens") * float(np.log10(size))
     return scored.select(F.col("key").alias(key), "training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
 
