@@ -305,7 +305,8 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
 
     Two documents are linked if their sets' intersection has at least percent of
     their union. Documents without words are linked with nothing. Keys are whole
-    numbers; rows that repeat a key with the same text change nothing.
+    numbers; rows that repeat a key with the same text change nothing, and a row
+    without key isn't sure to be linked: give it one, as drop_similar does.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))

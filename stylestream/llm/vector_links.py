@@ -195,12 +195,14 @@ def similar_vectors(table: DataFrame, vector: str = "embedding", key: str = "vec
     that links reach, the row's own included; kept: whether that is the row's own.
     Vectors that are null, empty, zero or hold a null, infinite or NaN component
     link with nothing, nor do vectors of different lengths. Equal vectors are
-    compared as one and count as many.
+    compared as one and count as many. A row without key can't be named by others,
+    so it links with nothing either and is kept.
     """
     checkpoint_root(table.sparkSession)
     rows = table.select(F.col(key).alias("key"), F.col(vector).alias("vector"))
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    usable = rows.where(finite & F.exists("vector", lambda x: x != 0))
+    can_link = F.coalesce(F.col("key").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
+    usable = rows.where(can_link)
     apart = usable.groupBy("vector").agg(F.min("key").alias("id"), F.count("*").alias("copies")).checkpoint()
     counted = []
     for r in apart.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n")).orderBy("length").collect():
@@ -221,6 +223,6 @@ def similar_vectors(table: DataFrame, vector: str = "embedding", key: str = "vec
     known = apart.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(components, "id", "left")
     known = known.select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     found = usable.join(known, "vector").drop("vector").unionByName(
-        rows.where(~F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))).select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component_id"))
+        rows.where(~can_link).select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component_id"))
     )
-    return found.select(F.col("key").alias(key), "n_links", "component_id", (F.col("key") == F.col("component_id")).alias("kept"))
+    return found.select(F.col("key").alias(key), "n_links", "component_id", F.col("key").eqNullSafe(F.col("component_id")).alias("kept"))

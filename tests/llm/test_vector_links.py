@@ -48,6 +48,13 @@ def test_odd_vectors_copies_and_a_chain(spark, monkeypatch):
     assert found(table.limit(0)) == {}
 
 
+def test_rows_without_key_link_with_nothing(spark):
+    rows = [(1, [1.0, 0.0]), (None, [1.0, 0.0]), (2, [1.0, 0.01]), (None, [0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    links = vector_links.similar_vectors(table).collect()
+    assert sorted(map(str, map(tuple, links))) == ["(1, 1, 1, True)", "(2, 1, 1, False)", "(None, 0, None, True)", "(None, 0, None, True)"]
+
+
 @pytest.mark.parametrize(("dimensions", "n"), [(64, 10_000), (768, 1_000_000)])
 def test_pairs_at_the_threshold_share_a_direction(dimensions, n):
     filters = vector_links.fit_filters(n, dimensions, 0.95)
