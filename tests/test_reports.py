@@ -3,7 +3,6 @@
 import datetime as dt
 from collections import Counter, defaultdict
 
-
 from stylestream.operators.catalog import catalog_as_of, table_changes
 from stylestream.operators.vector_index import build_index
 from stylestream.plans import interest_jobs, search_jobs
