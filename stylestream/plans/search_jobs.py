@@ -181,7 +181,7 @@ def search_stored_index(
     Queries must be embedded by the model that built the index: the index
     records its embedder, and a different ``embedder_id`` is refused.  With
     the default hashed-token embedder, scores use exact integer counts;
-    with a caller's model, plain cosine over its vectors.
+    with a caller's model, cosines of its vectors to six decimals.
     """
     table = stored_index(spark, root)
     built_by = table.properties().get("embedder")
@@ -193,7 +193,7 @@ def search_stored_index(
     qv = write_new_table(
         queries.select("request_id", embed(F.col(text_col)).alias("vec")), work_dir(spark, "query_vectors")
     )
-    hits = topk_similar(qv, index.select("product_id", F.col("embedding").alias("vec")), k, metric="cosine")
+    hits = topk_similar(qv, index.select("product_id", F.col("embedding").alias("vec")), k, metric="cosine", decimals=6)
     return hits.join(index.select(*PRODUCT_COLUMNS), "product_id").select(*SEARCH_HIT_COLUMNS)
 
 

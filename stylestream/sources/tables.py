@@ -158,11 +158,12 @@ class VersionedTable:
         state = self.current() or {}
         return dict(state.get("properties", {}))
 
-    def commit(self, df: DataFrame, properties: dict | None = None) -> DataFrame:
+    def commit(self, df: DataFrame, properties: dict | None = None, folders: tuple[str, ...] = (), options: dict | None = None) -> DataFrame:
+        """Make ``df`` the current version, with a folder per value of the ``folders`` columns and Parquet ``options``."""
         state = self.current()
         version = (state["version"] + 1) if state else 0
         path = f"{self.root}/v{version:09d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").options(**(options or {})).partitionBy(*folders).parquet(path)
         merged = {**(state or {}).get("properties", {}), **(properties or {})}
         self.log.append({"version": version, "path": path, "properties": merged})
         return self.spark.read.parquet(path)
