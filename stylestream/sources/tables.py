@@ -189,8 +189,13 @@ class BatchLog:
         return batch_id in self._markers()
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's rows unless that batch is already recorded."""
+        """Write one micro-batch's rows unless that batch is already recorded.
+
+        A recorded batch's rows are still read: a stream with state can only go
+        on after a restart once the repeated batch has brought its state up to date.
+        """
         if self.recorded(batch_id):
+            df.write.format("noop").mode("overwrite").save()
             return
         folder = f"batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")

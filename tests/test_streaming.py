@@ -15,7 +15,7 @@ from stylestream.plans import assistant_jobs, search_jobs
 from stylestream.schemas import EVENT_COLUMNS
 from stylestream.session import work_dir
 from stylestream.sources.files import export_landing_files, stream_landing_files
-from stylestream.sources.tables import write_new_table, read_input
+from stylestream.sources.tables import BatchLog, read_input, write_new_table
 from stylestream.streaming.event_streams import dedup_stream, read_first_copies, read_running_interest, running_interest
 from stylestream.streaming.interest_refresh import InterestPipeline
 from stylestream.streaming.serving_streams import answer_requests_stream, sync_index_stream
@@ -133,3 +133,28 @@ def test_request_stream_equals_batch(spark, tables, sf0001):
     cols = ["request_id", "customer_id", "query_text", "product_ids"]
     assert got.count() == requests.count()
     assert rows(got.select(*cols)) == rows(want.select(*cols))
+
+
+def test_running_totals_go_on_after_a_stop_between_writing_a_batch_and_noting_it(spark, monkeypatch):
+    rows = [("c", "shoes", "click", 0, dt.datetime(2024, 1, 10), 1), ("c", "shoes", "click", 0, dt.datetime(2024, 1, 11), 2)]
+    events = spark.createDataFrame(rows, "customer_id string, category string, event_type string, duration_seconds int, event_timestamp timestamp_ntz, part int")
+    feed, out = work_dir(spark, "feed"), work_dir(spark, "running")
+
+    def run():
+        running_interest(spark, spark.readStream.schema(events.schema).parquet(feed), out, f"{out}/_checkpoint")
+        return [tuple(r) for r in read_running_interest(spark, out).collect()]
+
+    events.where("part = 1").write.mode("append").parquet(feed)
+    write = BatchLog.write
+
+    def write_and_stop(*args):
+        write(*args)
+        raise InterruptedError("stopped for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(BatchLog, "write", write_and_stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            run()
+    assert run() == [("c", "shoes", 2.0, 1, dt.datetime(2024, 1, 10))]
+    events.where("part = 2").write.mode("append").parquet(feed)
+    assert run() == [("c", "shoes", 4.0, 2, dt.datetime(2024, 1, 11))]
