@@ -8,8 +8,10 @@ the tree with one set counts each shared path once and leaves a subtree as soon
 as the n-grams that remain on either side can't reach the threshold. Members
 that are already linked through others are not compared again.
 
-Documents that only have a common passage in common share parts too. So before
-the tree, a group falls apart into sets that share any of their rarest n-grams.
+Documents that only have a common passage in common share parts too, and chain
+ever larger groups as the input grows. So before any text is sent, sketches of a
+few bits an n-gram part the sets that surely differ too much; and before the
+tree, a group falls apart into sets that share any of their rarest n-grams.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from stylestream.session import checkpoint_root
 
 #: Words of a candidate group's block; a group of several is compared two blocks at a time, which takes about 50 bytes a word.
 GROUP_WORDS = 2_000_000
+#: Bytes of a candidate group's block when sketches are compared, two blocks at a time.
+GROUP_SKETCHES = 2_000_000
 #: Documents with candidates that are sent to all executors to pick out their texts, at most; about 50 bytes each.
 SENT_MEMBERS = 1_000_000
 
@@ -88,6 +92,22 @@ class Parts:
         lower = text[(level[text] > 0) & (sizes[text] * self.percent <= (self.bounds[level[text]] - 1) * 100)]
         return np.concatenate([text, lower]), np.concatenate([level[text], level[lower] - 1])
 
+    def sketches(self, sets: Words) -> pa.Array:
+        """Per set one bit for each of many bins: whether an odd number of its n-grams falls there.
+
+        Two sketches differ in no more bits than their sets differ in n-grams. A
+        level has two to four bins for each n-gram of its smallest sets; sets
+        that join only equal ones have no sketch.
+        """
+        sizes = np.diff(sets.first)
+        level = np.searchsorted(self.bounds, sizes, side="right") - 1
+        bins = np.where(level < 0, 0, 1 << np.ceil(np.log2(np.maximum(2 * self.bounds[level], 64))).astype(np.int64))
+        ends = np.append(0, np.cumsum(bins))
+        inside = np.repeat(level >= 0, sizes)
+        at = np.repeat(ends[:-1], sizes)[inside] + (sets.hashes & (np.repeat(bins, sizes) - 1).astype(np.uint64))[inside].astype(np.int64)
+        bits = np.packbits((np.bincount(at, minlength=ends[-1]) & 1).astype(bool), bitorder="little")
+        return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((ends // 8).astype(np.int32)), pa.py_buffer(bits)])
+
     def keys(self, sets: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, level, key) of all parts of all texts."""
         sizes = np.diff(sets.first)
@@ -240,12 +260,37 @@ def _numbered(sets: Words) -> np.ndarray:
 
 
 def _at_level(numbers: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """A number for a set within a level: groups of candidates stay within one, or they would chain all sizes together."""
-    return mix(numbers.view(np.uint64) ^ mix(levels.astype(np.uint64) + np.uint64(1))).view(np.int64)
+    """A number for a set within a level: groups of candidates stay within one, or they would chain all sizes together.
+
+    It has 48 bits, which take less space in a shuffle; two sets with the same number only become candidates.
+    """
+    return (mix(numbers.view(np.uint64) ^ mix(levels.astype(np.uint64) + np.uint64(1))) >> np.uint64(16)).view(np.int64)
+
+
+def possibly_linked(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set of one level the place of another one, equal for all that may be linked, directly or through others."""
+    shortest = min(map(len, sketches))
+    rows = np.empty((len(sketches), shortest // 8), np.uint64)
+    for i, sketch in enumerate(sketches):  # that of a set from the level above has more bins, which fold onto these
+        rows[i] = np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, shortest // 8))
+    order = np.argsort(sizes, kind="stable")
+    rows, sizes = rows[order], sizes[order]
+    ends = np.searchsorted(sizes * percent, sizes * 100, side="right")
+    group = np.arange(len(rows))
+    for i, end in enumerate(ends):
+        differ = np.bitwise_count(rows[i + 1 : end] ^ rows[i]).sum(1, dtype=np.int64)
+        near = group[i + 1 : end][(100 + percent) * differ <= (100 - percent) * (sizes[i + 1 : end] + sizes[i])]
+        if (near != group[i]).any():
+            joined = np.zeros(len(rows), bool)
+            joined[near] = joined[group[i]] = True
+            group[joined[group]] = np.flatnonzero(joined)[0]
+    found = np.empty(len(rows), np.int64)
+    found[order] = order[group]
+    return found
 
 
 def _sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document its number of n-grams, a number for its set, null if it is empty, and for the set at each of its levels."""
+    """Per document its number of n-grams, a number for its set, null if it is empty, and for the set at each of its levels, and its sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = Parts(percent)
@@ -257,15 +302,17 @@ def _sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 order = np.argsort(text, kind="stable")
                 offsets = np.searchsorted(text[order], np.arange(len(piece) + 1)).astype(np.int32)
                 entries = pa.ListArray.from_arrays(offsets, _at_level(numbers[text], level)[order])
-                yield pa.RecordBatch.from_arrays([piece.column("key"), pa.array(sizes), pa.array(numbers, mask=sizes == 0), entries], ["key", "n_shingles", "set", "entries"])
+                columns = [piece.column("key"), pa.array(sizes), pa.array(numbers, mask=sizes == 0), entries, parts.sketches(sets)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "n_shingles", "set", "entries", "sketch"])
 
-    return docs.mapInArrow(run, "key long, n_shingles long, set long, entries array<long>")
+    return docs.mapInArrow(run, "key long, n_shingles long, set long, entries array<long>, sketch binary")
 
 
 def _parts(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """(part, entry): the parts of each document's set at each level.
 
     Read from the texts again rather than stored with the sets: they take as much space as the texts.
+    The last 16 bits of a part are 0 and take no space in a shuffle.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,18 +321,34 @@ def _parts(docs: DataFrame, n: int, percent: int) -> DataFrame:
             for piece in pieces(batch, "text"):
                 sets = shingle_sets(piece.column("text"), n)
                 text, level, keys = parts.keys(sets)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(_at_level(_numbered(sets)[text], level))], ["part", "entry"])
+                yield pa.RecordBatch.from_arrays([pa.array((keys >> np.uint64(16) << np.uint64(16)).view(np.int64)), pa.array(_at_level(_numbered(sets)[text], level))], ["part", "entry"])
 
     return docs.select("text").mapInArrow(run, "part long, entry long")
 
 
-def _verified(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
-    """(a, b): links that hold, enough of them to connect what is linked within each candidate group."""
+def _in_pairs(members: DataFrame, size: str, most: int) -> DataFrame:
+    """Add pair: each candidate group falls into blocks of about the given size, and a member goes to each pair with its block."""
     inside = Window.partitionBy("component").orderBy("set")
-    members = members.withColumn("block", F.floor((F.sum("n_shingles").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - 1) / GROUP_WORDS).cast("int"))
+    members = members.withColumn("block", F.floor((F.sum(F.expr(size)).over(inside.rowsBetween(Window.unboundedPreceding, 0)) - 1) / most).cast("int"))
     last = F.max("block").over(Window.partitionBy("component"))
     pairs = F.expr("if(last = 0, array(struct(0 as i, 0 as j)), transform(filter(sequence(0, last), x -> x != block), x -> struct(least(x, block) as i, greatest(x, block) as j)))")
-    dealt = members.withColumn("last", last).select("key", "component", F.explode(pairs).alias("pair"))
+    return members.withColumn("last", last).withColumn("pair", F.explode(pairs))
+
+
+def _possible(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b): entries of the same candidate group that may be linked by their sketches, enough of them to connect all such."""
+
+    def run(group: pa.Table) -> pa.Table:
+        entry = group["entry"].to_numpy()
+        return pa.table({"a": entry, "b": entry[possibly_linked(group["sketch"].to_pylist(), group["n_shingles"].to_numpy(), percent)]})
+
+    dealt = _in_pairs(members, "length(sketch) + 64", GROUP_SKETCHES).select("entry", "n_shingles", "sketch", "component", "pair")
+    return dealt.groupBy("component", "pair").applyInArrow(run, "a long, b long").where("a != b")
+
+
+def _verified(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
+    """(a, b): links that hold, enough of them to connect what is linked within each candidate group."""
+    dealt = _in_pairs(members, "n_shingles", GROUP_WORDS).select("key", "component", "pair")
 
     def run(group: pa.Table) -> pa.Table:
         number, sets = group["key"].to_numpy(), []
@@ -314,13 +377,15 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     least = F.min("entry").over(Window.partitionBy("part"))
     met = _parts(docs, n, percent).select(F.col("entry").alias("a"), least.alias("b")).where("a != b")
     candidates = connected_components(met).withColumnRenamed("node", "entry")
-    of_set = [F.first(c).alias(c) for c in ("n_shingles", "entries")]
+    of_set = [F.first(c).alias(c) for c in ("n_shingles", "entries", "sketch")]
     one = read.where("set is not null").groupBy("set").agg(F.min("key").alias("key"), *of_set)
-    members = one.select("key", "set", "n_shingles", F.explode("entries").alias("entry")).join(candidates, "entry")
+    members = one.select("key", "set", "n_shingles", "sketch", F.explode("entries").alias("entry")).join(candidates, "entry").checkpoint()
+    possible = connected_components(_possible(members, percent)).withColumnRenamed("node", "entry")
+    members = members.drop("sketch", "component").join(possible, "entry")
     links = _verified(docs, members.checkpoint(), n, percent)
     found = one.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left")
     found = found.select("set", F.coalesce("component", "key").alias("component_id"))
-    return read.drop("entries").join(found, "set", "left").select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
+    return read.drop("entries", "sketch").join(found, "set", "left").select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
 
 
 def _sent(rows: DataFrame) -> DataFrame:

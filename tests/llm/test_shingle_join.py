@@ -95,3 +95,15 @@ def test_dropping_tells_rows_with_null_and_repeated_keys_apart(spark):
     rows = [(None, "only here once"), (None, None), (None, ""), (None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (4, "another text altogether"), (None, "e f g h"), (None, "e f g h")]
     kept = shingle_join.drop_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [*rows[:3], rows[4], rows[6], rows[7]]))
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sketches_part_sets_with_a_common_passage_and_no_linked_ones(percent):
+    pick = np.random.default_rng(percent)
+    passage = pick.integers(0, 2**63, 150).astype(np.uint64)
+    sets = [np.unique(np.concatenate([passage, pick.integers(0, 2**63, 250).astype(np.uint64)])) for _ in range(60)]
+    copies = [np.unique(np.append(x[pick.integers(1, 20) :], pick.integers(0, 2**63, 2).astype(np.uint64))) for x in sets]
+    words = shingle_join.Words(np.concatenate(sets + copies), np.append(0, np.cumsum([len(x) for x in sets + copies])))
+    sketches = shingle_join.Parts(percent).sketches(words).to_pylist()
+    found = shingle_join.possibly_linked(sketches, np.diff(words.first), percent)
+    assert (found[:60] == found[60:]).all() and len(set(found)) == 60
