@@ -32,6 +32,8 @@ WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{
 #: Text encoded at a time; distinct stretches are shared within it.
 ENCODE_BYTES = 8 << 20
 DECODE_BYTES = 8 << 20
+#: Values that gather takes at a time.
+GATHERED = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -55,7 +57,15 @@ def token_bytes(vocabulary: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
 def gather(values: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """values[b : b + n] for each b and n, one after the other."""
     ends = np.cumsum(lengths)
-    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - (ends - lengths), lengths)]
+    found = np.empty(ends[-1] if len(ends) else 0, values.dtype)
+    low = done = 0
+    while low < len(ends):
+        # In slices, since the places to read take many times the space of the values.
+        high = max(low + 1, int(np.searchsorted(ends, done + GATHERED, side="right")))
+        some = slice(low, high)
+        found[done : ends[high - 1]] = values[np.arange(done, ends[high - 1]) + np.repeat(begins[some] - (ends[some] - lengths[some]), lengths[some])]
+        low, done = high, int(ends[high - 1])
+    return found
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -76,3 +77,15 @@ def test_an_empty_table_and_a_clashing_name(spark):
 
 def test_vocabulary_folder_is_a_parameter():
     assert vocabulary_file("/some/folder") == os.path.join("/some/folder", "byte_bpe_50k.json")
+
+
+def test_gathering_takes_little_more_memory_than_its_result():
+    lengths = np.tile([0, 1, 7, 0, 300], 20_000)
+    values, begins = np.arange(1000, dtype=np.uint16).astype(np.uint8), np.arange(len(lengths)) % 700
+    tracemalloc.start()
+    found = byte_bpe.gather(values, begins, lengths)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tobytes() == b"".join(values[b : b + n].tobytes() for b, n in zip(begins, lengths))
+    assert peak < 5 * len(found)
+    assert len(byte_bpe.gather(values, begins[:0], lengths[:0])) == 0
