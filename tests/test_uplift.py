@@ -3,7 +3,7 @@ from collections import Counter
 
 from stylestream.functions.events import parse_event_time
 from stylestream.operators.enrich import landed_events
-from stylestream.operators.intervals import count_covering
+from stylestream.operators.intervals import at_days_of_points, count_covering
 from stylestream.plans import uplift
 from stylestream.session import work_dir
 from stylestream.sources.tables import VersionedTable
@@ -26,6 +26,15 @@ def test_intervals_hold_their_start_but_not_their_end(spark):
     assert {r.covering for r in count_covering(points, intervals.limit(0), ["key"]).collect()} == {0}
 
 
+def test_long_intervals_are_only_cut_on_days_that_have_points(spark):
+    always = (dt.datetime(1, 1, 2), dt.datetime(9999, 1, 1))
+    intervals = spark.range(20_000).selectExpr("if(id = 0, 'a', 'b') AS key", f"timestamp_ntz'{always[0]}' AS start", f"timestamp_ntz'{always[1]}' AS end")
+    points = spark.createDataFrame([("a", NOON), ("b", NOON), ("b", later(hours=1)), ("b", later(days=9)), ("b", None), ("c", NOON)], "key string, time timestamp_ntz")
+    assert at_days_of_points(points, intervals, ["key"]).selectExpr("sum(size(days))").first()[0] == 1 + 2 * 19_999
+    found = Counter((r.key, r.covering) for r in count_covering(points, intervals, ["key"]).collect())
+    assert found == {("a", 1): 1, ("b", 19_999): 3, ("b", 0): 1, ("c", 0): 1}
+
+
 def test_only_events_of_the_week_after_count_and_repeats_add_nothing(spark):
     events = [("c", "p1", NOON), ("c", "p2", later(seconds=1)), ("c", "p2", later(seconds=1)), ("c", "p2", later(days=2)), ("c", "p3", later(days=7)), ("c", "p4", later(days=7, seconds=1)), ("d", "p1", later(days=1))]
     events = spark.createDataFrame(events, "customer_id string, product_id string, time timestamp_ntz")
