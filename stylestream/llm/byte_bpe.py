@@ -34,6 +34,8 @@ ENCODE_BYTES = 8 << 20
 DECODE_BYTES = 8 << 20
 #: Values that gather takes at a time.
 GATHERED = 1 << 19
+#: Bytes in which stretches are looked for at a time, more where one text is longer.
+SCANNED = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -89,6 +91,25 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def sliced_stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The same as ``stretches``, a few whole texts at a time, since its marks take many times the space of the bytes."""
+    cuts = np.unique(np.append(np.searchsorted(offsets, np.arange(0, len(data), SCANNED)), len(offsets) - 1))
+    texts = [offsets[a : b + 1] for a, b in zip(cuts, cuts[1:]) if offsets[a] < offsets[b]]
+    return np.concatenate([np.zeros(0, np.int64), *[stretches(data[some[0] : some[-1]], some - some[0]) + some[0] for some in texts]])
+
+
+def gives_back(values: np.ndarray, table: np.ndarray, begins: np.ndarray, data: np.ndarray) -> bool:
+    """Whether the bytes of the tokens ``values``, one after the other, are exactly ``data``."""
+    lengths, done = np.diff(begins), 0
+    for low in range(0, len(values), GATHERED):
+        some = values[low : low + GATHERED]
+        found = gather(table, begins[some], lengths[some])
+        if not np.array_equal(found, data[done : done + len(found)]):
+            return False
+        done += len(found)
+    return done == len(data)
+
+
 class Encoder:
     """Ids of a column of texts, by the vocabulary in a file that executors hold."""
 
@@ -112,17 +133,21 @@ class Encoder:
         """All texts' ids in a row, and the n + 1 places where each text's begin."""
         data, offsets = utf8_bytes(column)
         wide = pc.fill_null(pc.match_substring_regex(column, WIDE_SPACE), False).to_numpy(zero_copy_only=False)
-        begins = stretches(data, offsets) if len(data) else np.zeros(0, np.int64)
+        begins = sliced_stretches(data, offsets)
         if wide.any():
             text = np.searchsorted(offsets, begins, side="right") - 1
             begins = begins[~wide[text] | np.isin(begins, offsets)]
         parts = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(np.append(begins, len(data))), pa.py_buffer(data))
-        coded = parts.dictionary_encode()
+        coded, text_begins = parts.dictionary_encode(), np.searchsorted(begins, offsets)
+        del parts, begins
         ids, counts = self.distinct(coded.dictionary.to_pylist())
         which = coded.indices.to_numpy()
-        lengths = counts[which]
-        first = np.append(0, np.cumsum(lengths))
-        return gather(ids, (np.cumsum(counts) - counts)[which], lengths), first[np.searchsorted(begins, offsets)]
+        ends = np.zeros(len(which) + 1, np.int64)
+        np.cumsum(counts[which], out=ends[1:])
+        first, starts = ends[text_begins], np.cumsum(counts) - counts
+        del ends
+        slices = [which[low : low + GATHERED] for low in range(0, len(which), GATHERED)]
+        return np.concatenate([ids[:0], *[gather(ids, starts[some], counts[some]) for some in slices]]), first
 
 
 def packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
@@ -174,7 +199,7 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids",
         for batch in batches:
             for part in pieces(batch, text, ENCODE_BYTES):
                 values, first = encoder(part.column(text))
-                if checked and not np.array_equal(gather(table, begins[values], np.diff(begins)[values]), utf8_bytes(part.column(text))[0]):
+                if checked and not gives_back(values, table, begins, utf8_bytes(part.column(text))[0]):
                     raise ValueError("the token ids of some text don't give it back")
                 if starts:
                     places = [character_starts(values[a:b], table, begins) for a, b in zip(first, first[1:])]

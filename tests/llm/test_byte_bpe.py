@@ -89,3 +89,24 @@ def test_gathering_takes_little_more_memory_than_its_result():
     assert found.tobytes() == b"".join(values[b : b + n].tobytes() for b, n in zip(begins, lengths))
     assert peak < 5 * len(found)
     assert len(byte_bpe.gather(values, begins[:0], lengths[:0])) == 0
+
+
+def test_encoding_takes_little_more_memory_than_its_text_and_ids():
+    text = "some words stand here again and again, " * 25
+    column = pa.array([text] * 8_000)
+    encoder = byte_bpe.Encoder(vocabulary_file())
+    tracemalloc.start()
+    ids, first = encoder(column)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(first) == 8_001 and (np.diff(first) == first[1]).all() and len(ids) == first[-1]
+    assert peak < 8 * len(text) * 8_000
+
+
+def test_tokens_that_miss_or_change_a_byte_do_not_give_the_text_back():
+    table, begins = np.frombuffer(b"abcd", np.uint8), np.array([0, 1, 2, 4])
+    values = np.tile([0, 1, 2], byte_bpe.GATHERED // 2)
+    data = np.tile(table, byte_bpe.GATHERED // 2)
+    assert byte_bpe.gives_back(values, table, begins, data) and byte_bpe.gives_back(values[:0], table, begins, data[:0])
+    assert not byte_bpe.gives_back(values[:-1], table, begins, data) and not byte_bpe.gives_back(values, table, begins, data[:-1])
+    assert not byte_bpe.gives_back(np.append(values[:-1], 1), table, begins, data)
